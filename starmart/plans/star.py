@@ -145,3 +145,22 @@ def read_gate_report(wh: Warehouse) -> DataFrame:
         + [T.StructField("run_id", T.StringType()), T.StructField("checked_at", T.TimestampNTZType())]
     )
     return wh.read("GATE_REPORTS", schema, namespace="dw")
+
+
+def star_frames(stg: DataFrame, with_ids: bool = True, measure_scale: int = 0):
+    """The star as DataFrames, without storing it: ``(dims, fact)``.
+
+    For reports that only read the star. ``fact`` has the 15 fact columns (FACT_ID
+    NULL when ``with_ids`` is false) and the month column.
+    """
+    from starmart.operators.fact import dedup_by_fingerprint
+    from starmart.operators.lookups import lookup_all
+    from starmart.schemas import FACT_COLUMNS
+
+    dims = {spec.table: build_dimension(stg, spec) for spec in DIMENSIONS}
+    items = project_line_items(stg, measure_scale)
+    if with_ids:
+        return dims, fact_from_items(items, dims)
+    keyed = lookup_all(dedup_by_fingerprint(items), dims, DIMENSIONS)
+    keyed = keyed.withColumn("FACT_ID", F.lit(None).cast("bigint"))
+    return dims, with_month(keyed.select(*FACT_COLUMNS))

@@ -40,6 +40,9 @@ TABLE_SCHEMAS["LANDING"] = T.StructType(list(LANDING_SCHEMA.fields) + [T.StructF
 
 TABLE_NAMESPACE = {name: "dw" for name in TABLE_SCHEMAS}
 TABLE_NAMESPACE["LANDING"] = "raw"
+TABLE_NAMESPACE["QUARANTINE"] = "raw"
+TABLE_NAMESPACE["LOAD_STAGING"] = "raw"
+TABLE_NAMESPACE["LOAD_LOG"] = "raw"
 
 
 @dataclass
@@ -109,6 +112,19 @@ class Warehouse:
         writer.parquet(self.path(table, namespace))
         return int(obs.get["rows"])
 
+    def replace_partitions(self, table: str, df: DataFrame, partition_by, namespace: str | None = None) -> int:
+        """Replace only the partitions present in ``df`` (creating the table if absent)."""
+        obs = Observation(f"write_{table}")
+        cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+        (
+            df.observe(obs, F.count(F.lit(1)).alias("rows"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*cols)
+            .parquet(self.path(table, namespace))
+        )
+        return int(obs.get["rows"])
+
     def replace_fact(self, df: DataFrame) -> int:
         return self.replace(FACT_TABLE, df.select(*[f.name for f in FACT_STORED_SCHEMA.fields]), MONTH_COLUMN)
 
