@@ -110,11 +110,12 @@ def month_key(ts) -> Column:
     return F.coalesce(F.year(ts) * 100 + F.month(ts), F.lit(0))
 
 
-def project_line_items(stg: DataFrame, measure_scale: int = 0) -> DataFrame:
+def project_line_items(stg: DataFrame, measure_scale: int = 0, keep=()) -> DataFrame:
     """Apply every cleaning rule in one projection; staging repeats are kept.
 
     Unused outputs are pruned by the optimizer, so callers that need only a few
-    labels read only the staging columns behind them.
+    labels read only the staging columns behind them. ``keep`` names staging
+    columns carried through unchanged.
     """
     return stg.select(
         clean_identifier("transaction_number").alias("TRANSACTION_NUMBER"),
@@ -123,6 +124,7 @@ def project_line_items(stg: DataFrame, measure_scale: int = 0) -> DataFrame:
         classify_parking("parking").alias("PARKING"),
         *[label(n).alias(n) for n in LINE_ITEM_COLUMNS if n in LABEL_RULES],
         fingerprint().alias("SOURCE_ROW_HASH"),
+        *keep,
     )
 
 

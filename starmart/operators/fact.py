@@ -34,32 +34,28 @@ def assign_fact_ids(
     id_col: str = "FACT_ID",
     bucket_digits: int = ID_BUCKET_DIGITS,
     dedup: bool = True,
+    leading=(),
 ) -> DataFrame:
-    """Number rows ``start + 1 .. start + n`` in fingerprint order, without one big partition.
+    """Number rows ``start + 1 .. start + n`` in (``leading``, fingerprint) order, without one big partition.
 
-    Rows are partitioned by a fingerprint prefix (the bucket), numbered within their
-    bucket, and shifted by the running total of the smaller buckets. The small table
-    of bucket totals is the only unpartitioned step. With ``dedup`` the rows are first
-    made unique per fingerprint on the same partitioning, so dedup and numbering share
-    one shuffle. The numbering is deterministic, so a recomputed task gives the same ids.
+    Rows are partitioned into buckets (the ``leading`` columns and a fingerprint
+    prefix), numbered within their bucket, and shifted by the running total of the
+    buckets before theirs. Only the small table of bucket totals is numbered in one
+    place. With ``dedup`` the rows are first made unique per fingerprint on the same
+    partitioning, so dedup and numbering share one shuffle. The numbering is
+    deterministic, so a recomputed task gives the same ids.
     """
-    bucketed = rows.withColumn(_BUCKET, F.substring(hash_col, 1, bucket_digits))
-    bucketed = bucketed.repartition(_BUCKET)
+    buckets = [*leading, _BUCKET]
+    bucketed = rows.withColumn(_BUCKET, F.substring(hash_col, 1, bucket_digits)).repartition(*buckets)
     if dedup:
-        bucketed = bucketed.dropDuplicates([_BUCKET, hash_col])
-    numbered = bucketed.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(_BUCKET).orderBy(hash_col))
-    )
-    totals = numbered.groupBy(_BUCKET).agg(F.max("_rn").alias("_n"))
-    offsets = totals.select(
-        _BUCKET,
-        (F.sum("_n").over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1))).alias(
-            "_offset"
-        ),
-    ).fillna(0, ["_offset"])
-    max_buckets = 16**bucket_digits
+        bucketed = bucketed.dropDuplicates([*buckets, hash_col])
+    numbered = bucketed.withColumn("_rn", F.row_number().over(Window.partitionBy(*buckets).orderBy(hash_col)))
+    totals = numbered.groupBy(*buckets).agg(F.max("_rn").alias("_n"))
+    before = Window.orderBy(*buckets).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*buckets, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    side = bounded_broadcast(offsets, MAX_BROADCAST_ROWS) if leading else F.broadcast(offsets)
     return (
-        numbered.join(bounded_broadcast(offsets, max_buckets), _BUCKET)
+        numbered.join(side, buckets)
         .withColumn(id_col, (F.lit(start) + F.col("_offset") + F.col("_rn")).cast("bigint"))
         .drop(_BUCKET, "_rn", "_offset")
     )

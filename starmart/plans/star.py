@@ -8,7 +8,7 @@ only what is still missing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -164,3 +164,52 @@ def star_frames(stg: DataFrame, with_ids: bool = True, measure_scale: int = 0):
     keyed = lookup_all(dedup_by_fingerprint(items), dims, DIMENSIONS)
     keyed = keyed.withColumn("FACT_ID", F.lit(None).cast("bigint"))
     return dims, with_month(keyed.select(*FACT_COLUMNS))
+
+
+REPLAY_COUNT_NAMES = ("area", "property_type", "transaction_type", "rooms", "project")
+
+
+def replay_batches(stg: DataFrame, wh: Warehouse, batch_col: str = "export_date", measure_scale: int = 0) -> DataFrame:
+    """Replay every export batch in order as successive refreshes, computed as one set operation.
+
+    Replaying batches one by one inserts each member and each fingerprint on the
+    first batch that holds it, and numbers each batch's new fact rows above the
+    previous maximum in fingerprint order. So the replay's outcome is computed
+    directly: first batch per member and per fingerprint (one aggregation each),
+    identities in (first batch, fingerprint) order, and the star written once. The
+    result equals the sequential replay exactly, identities included, at the cost of
+    one job instead of one refresh per batch. Returns one row per batch: inserts per
+    table and the fact rows after the batch.
+    """
+    from starmart.operators.lookups import lookup_all
+    from starmart.operators.cleaning import label
+    from starmart.operators.fact import assign_fact_ids
+    from starmart.schemas import FACT_COLUMNS
+
+    wh.ensure_namespaces()
+    spark = wh.spark
+    firsts = []
+    for spec in DIMENSIONS:
+        members = (
+            stg.select(*[label(a).alias(a) for a in spec.attributes], F.col(batch_col))
+            .groupBy(*spec.attributes)
+            .agg(F.min(batch_col).alias("_first"))
+        )
+        wh.replace(spec.table, members.select(spec.key_expr().alias(spec.key), *spec.attributes))
+        firsts.append(members.groupBy("_first").agg(F.count(F.lit(1)).alias(f"{spec.short}_inserted")))
+    items = project_line_items(stg, measure_scale, keep=(batch_col,))
+    other = [c for c in items.columns if c not in ("SOURCE_ROW_HASH", batch_col)]
+    first_seen = items.groupBy("SOURCE_ROW_HASH").agg(
+        F.min(batch_col).alias("_first"), *[F.any_value(c).alias(c) for c in other]
+    )
+    numbered = assign_fact_ids(first_seen, start=0, bucket_digits=2, dedup=False, leading=("_first",))
+    keyed = lookup_all(numbered, wh.dimensions(), DIMENSIONS)
+    wh.replace_fact(with_month(keyed.select(*FACT_COLUMNS)))
+    fact_firsts = first_seen.groupBy("_first").agg(F.count(F.lit(1)).alias("fact_inserted"))
+    out = stg.select(F.col(batch_col).alias("_first")).distinct()
+    for part in firsts + [fact_firsts]:
+        out = out.join(part, "_first", "left")
+    counts = [f"{n}_inserted" for n in REPLAY_COUNT_NAMES] + ["fact_inserted"]
+    out = out.select(F.col("_first").alias(batch_col), *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
+    running = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, 0)
+    return out.withColumn("fact_rows", F.sum("fact_inserted").over(running).cast("bigint"))

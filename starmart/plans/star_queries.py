@@ -169,32 +169,9 @@ def merge_fact(spark: SparkSession, folder: str) -> DataFrame:
     return wh.fact().filter(F.col("FACT_ID") > stored).select(*FACT_COLUMNS)
 
 
-REPLAY_SCHEMA = T.StructType(
-    [T.StructField("export_date", T.DateType())]
-    + [
-        T.StructField(f"{n}_inserted", T.LongType())
-        for n in ("area", "property_type", "transaction_type", "rooms", "project", "fact")
-    ]
-    + [T.StructField("fact_rows", T.LongType())]
-)
-
-
 def replay_daily_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild by replaying each export day in order as a refresh; inserts per day.
-
-    The days are read from staging's distinct export dates (one small list); each
-    day is one refresh job that writes the star before the next day starts.
-    """
-    stg = staging(spark, folder)
-    wh = _warehouse(spark, "replay")
-    days = [r[0] for r in stg.select("export_date").distinct().orderBy("export_date").collect()]
-    rows = []
-    fact_rows = 0
-    for day in days:
-        inserted = star.refresh_counts(stg.filter(F.col("export_date") == F.lit(day)), wh)
-        fact_rows += inserted[FACT_TABLE]
-        rows.append((day, *[inserted[s.table] for s in DIMENSIONS], inserted[FACT_TABLE], fact_rows))
-    return spark.createDataFrame(rows, REPLAY_SCHEMA)
+    """Rebuild by replaying each export day in order as a refresh; inserts per day."""
+    return star.replay_batches(staging(spark, folder), _warehouse(spark, "replay"))
 
 
 def check_dimension_keys_query(spark: SparkSession, folder: str) -> DataFrame:
