@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.cleaning import with_month
+from starmart.operators.cleaning import LINE_ITEM_COLUMNS, with_month
 from starmart.operators.dimensions import DIMENSIONS
-from starmart.operators.lookups import MAX_BROADCAST_ROWS, bounded_broadcast, lookup_all
+from starmart.operators.lookups import MAX_BROADCAST_ROWS, lookup_all
 from starmart.schemas import FACT_COLUMNS, MONTH_COLUMN
 
 # Leading hex digits of the fingerprint that form an identity bucket. The bucket
@@ -16,14 +16,22 @@ ID_BUCKET_DIGITS = 4
 _BUCKET = "_id_bucket"
 
 
+def _determined_by_fingerprint(df: DataFrame) -> bool:
+    return set(df.columns) <= set(LINE_ITEM_COLUMNS) | {MONTH_COLUMN, _BUCKET}
+
+
 def dedup_by_fingerprint(items: DataFrame, hash_col: str = "SOURCE_ROW_HASH") -> DataFrame:
     """Keep one line item per fingerprint.
 
-    Every cleaned column is a function of the fingerprint inputs, so all rows of a
-    group agree and keeping any one equals keeping the smallest transaction number.
-    The shuffle is on the uniformly distributed fingerprint, so a hot area or a
-    default project cannot skew it.
+    Every cleaned line-item column is a function of the fingerprint inputs, so all
+    rows of a group are identical and keeping any one equals keeping the smallest
+    transaction number. Such rows are deduplicated with ``distinct``: a hash
+    aggregation that drops copies map-side before the shuffle. Other columns fall
+    back to keeping one row per fingerprint. The shuffle key includes the uniformly
+    distributed fingerprint, so a hot area or a default project cannot skew it.
     """
+    if _determined_by_fingerprint(items):
+        return items.distinct()
     return items.dropDuplicates([hash_col])
 
 
@@ -48,12 +56,17 @@ def assign_fact_ids(
     buckets = [*leading, _BUCKET]
     bucketed = rows.withColumn(_BUCKET, F.substring(hash_col, 1, bucket_digits)).repartition(*buckets)
     if dedup:
-        bucketed = bucketed.dropDuplicates([*buckets, hash_col])
+        if _determined_by_fingerprint(bucketed):
+            bucketed = bucketed.distinct()
+        else:
+            bucketed = bucketed.dropDuplicates([*buckets, hash_col])
     numbered = bucketed.withColumn("_rn", F.row_number().over(Window.partitionBy(*buckets).orderBy(hash_col)))
     totals = numbered.groupBy(*buckets).agg(F.max("_rn").alias("_n"))
     before = Window.orderBy(*buckets).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*buckets, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    side = bounded_broadcast(offsets, MAX_BROADCAST_ROWS) if leading else F.broadcast(offsets)
+    # Without leading columns the table has at most 16**digits rows; with them its size
+    # depends on the data, so the planner decides from measured sizes.
+    side = offsets if leading else F.broadcast(offsets)
     return (
         numbered.join(side, buckets)
         .withColumn(id_col, (F.lit(start) + F.col("_offset") + F.col("_rn")).cast("bigint"))
@@ -67,11 +80,13 @@ def fact_from_items(
     start_id: int = 0,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     dedup: bool = True,
+    sizes: dict | None = None,
 ) -> DataFrame:
     """Dedup cleaned line items, number them and look up the five keys.
 
-    Returns the 15 fact columns plus the month partition column.
+    ``sizes`` optionally maps dimension table names to known row counts. Returns
+    the 15 fact columns plus the month partition column.
     """
     numbered = assign_fact_ids(items, start=start_id, dedup=dedup)
-    keyed = lookup_all(numbered, dims, DIMENSIONS, max_broadcast_rows)
+    keyed = lookup_all(numbered, dims, DIMENSIONS, max_broadcast_rows, sizes)
     return with_month(keyed.select(*FACT_COLUMNS)).select(*FACT_COLUMNS, MONTH_COLUMN)

@@ -35,11 +35,19 @@ VIEW_LABEL_ORDER = (
 )
 
 
-def star_view(fact: DataFrame, dims: dict, extra=(), max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The fact with every dimension label attached; a NULL key gives NULL labels."""
+def star_view(fact: DataFrame, dims: dict, extra=(), sizes: dict | None = None) -> DataFrame:
+    """The fact with every dimension label attached; a NULL key gives NULL labels.
+
+    Dimensions with a known row count within the broadcast bound are hinted to
+    broadcast; the others are left to the planner's size-checked choice.
+    """
+    sizes = sizes or {}
     out = fact.select(*VIEW_FACT_COLUMNS, *[spec.key for spec in DIMENSIONS], *extra)
     for spec in DIMENSIONS:
-        side = bounded_broadcast(dims[spec.table].select(spec.key, *spec.attributes), max_broadcast_rows)
+        side = dims[spec.table].select(spec.key, *spec.attributes)
+        known = sizes.get(spec.table)
+        if known is not None and known <= MAX_BROADCAST_ROWS:
+            side = F.broadcast(side)
         out = out.join(side, spec.key, "left")
     return out.select(*VIEW_FACT_COLUMNS, *VIEW_LABEL_ORDER, *extra)
 

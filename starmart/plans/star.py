@@ -42,7 +42,7 @@ def build_star(stg: DataFrame, wh: Warehouse, measure_scale: int = 0) -> DataFra
     for spec in DIMENSIONS:
         counts[spec.table] = wh.replace(spec.table, build_dimension(stg, spec))
     items = project_line_items(stg, measure_scale)
-    counts[FACT_TABLE] = wh.replace_fact(fact_from_items(items, wh.dimensions(), start_id=0))
+    counts[FACT_TABLE] = wh.replace_fact(fact_from_items(items, wh.dimensions(), start_id=0, sizes=counts))
     return wh.spark.createDataFrame([(t, counts[t]) for t in STAR_TABLES], COUNT_REPORT_SCHEMA)
 
 

@@ -125,11 +125,21 @@ class Warehouse:
         )
         return int(obs.get["rows"])
 
+    @staticmethod
+    def _fact_output(df: DataFrame) -> DataFrame:
+        """Fact rows grouped by month for writing.
+
+        The rebalance lets adaptive execution size the write tasks: small months are
+        packed together and a large month is split, so each month gets a few files
+        of reasonable size instead of one file per month per upstream task.
+        """
+        return df.select(*[f.name for f in FACT_STORED_SCHEMA.fields]).hint("rebalance", MONTH_COLUMN)
+
     def replace_fact(self, df: DataFrame) -> int:
-        return self.replace(FACT_TABLE, df.select(*[f.name for f in FACT_STORED_SCHEMA.fields]), MONTH_COLUMN)
+        return self.replace(FACT_TABLE, self._fact_output(df), MONTH_COLUMN)
 
     def append_fact(self, df: DataFrame) -> int:
-        return self.append(FACT_TABLE, df.select(*[f.name for f in FACT_STORED_SCHEMA.fields]), MONTH_COLUMN)
+        return self.append(FACT_TABLE, self._fact_output(df), MONTH_COLUMN)
 
     def views(self) -> None:
         """Register every stored table as a temporary view under its table name."""
