@@ -198,10 +198,10 @@ def replay_batches(stg: DataFrame, wh: Warehouse, batch_col: str = "export_date"
         wh.replace(spec.table, members.select(spec.key_expr().alias(spec.key), *spec.attributes))
         firsts.append(members.groupBy("_first").agg(F.count(F.lit(1)).alias(f"{spec.short}_inserted")))
     items = project_line_items(stg, measure_scale, keep=(batch_col,))
-    other = [c for c in items.columns if c not in ("SOURCE_ROW_HASH", batch_col)]
-    first_seen = items.groupBy("SOURCE_ROW_HASH").agg(
-        F.min(batch_col).alias("_first"), *[F.any_value(c).alias(c) for c in other]
-    )
+    # Every cleaned column is a function of the fingerprint, so grouping by all of
+    # them groups by fingerprint, as a hash aggregation combined map-side.
+    cleaned = [c for c in items.columns if c != batch_col]
+    first_seen = items.groupBy(*cleaned).agg(F.min(batch_col).alias("_first"))
     numbered = assign_fact_ids(first_seen, start=0, bucket_digits=2, dedup=False, leading=("_first",))
     keyed = lookup_all(numbered, wh.dimensions(), DIMENSIONS)
     wh.replace_fact(with_month(keyed.select(*FACT_COLUMNS)))
