@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.operators import measures, reports
 from starmart.operators.dimensions import DIM_PROPERTY_TYPE
 from starmart.plans.inputs import access_grants, staging
-from starmart.plans.star import star_frames
+from starmart.plans.star import line_item_view, star_frames
 
 # Slicer selections of the headline cards.
 SLICE_USAGE = ("RESIDENTIAL",)
@@ -22,8 +22,7 @@ DRILL_FROM, DRILL_TO = dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1)
 
 
 def _view(spark: SparkSession, folder: str, extra=()) -> DataFrame:
-    dims, fact = star_frames(staging(spark, folder), with_ids=False)
-    return measures.star_view(fact, dims, extra=extra)
+    return line_item_view(staging(spark, folder), extra=extra)
 
 
 def star_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,8 +69,7 @@ def drill_through(spark: SparkSession, folder: str) -> DataFrame:
 
 def row_security(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows each principal may see through the area grants."""
-    dims, fact = star_frames(staging(spark, folder), with_ids=False)
-    rows = measures.star_view(fact, dims, extra=("SOURCE_ROW_HASH",))
+    rows = _view(spark, folder, extra=("SOURCE_ROW_HASH",))
     secured = measures.row_security(rows, access_grants(spark, folder))
     return secured.select(
         "principal", "TRANSACTION_NUMBER", "TRANSACTION_DATE", "TRANSACTION_VALUE_AED", "AREA_NAME", "SOURCE_ROW_HASH"

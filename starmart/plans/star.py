@@ -213,3 +213,23 @@ def replay_batches(stg: DataFrame, wh: Warehouse, batch_col: str = "export_date"
     out = out.select(F.col("_first").alias(batch_col), *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
     running = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, 0)
     return out.withColumn("fact_rows", F.sum("fact_inserted").over(running).cast("bigint"))
+
+
+def line_item_view(stg: DataFrame, extra=(), measure_scale: int = 0) -> DataFrame:
+    """The star view of a build from ``stg``, computed without storing the star.
+
+    Line items are deduplicated and looked up in the dimensions exactly as the
+    fact build does. Within one build a found member's labels are the labels it was
+    matched on, so the view keeps each cleaned label where its dimension key was
+    found and NULL where it was not (orphans stay, with NULL labels), without
+    joining the dimensions a second time on their keys.
+    """
+    from starmart.operators.fact import dedup_by_fingerprint
+    from starmart.operators.lookups import lookup_all
+    from starmart.operators.measures import VIEW_FACT_COLUMNS, VIEW_LABEL_ORDER
+
+    dims = {spec.table: build_dimension(stg, spec) for spec in DIMENSIONS}
+    keyed = lookup_all(dedup_by_fingerprint(project_line_items(stg, measure_scale)), dims, DIMENSIONS)
+    owner = {a: spec.key for spec in DIMENSIONS for a in spec.attributes}
+    labels = [F.when(F.col(owner[a]).isNotNull(), F.col(a)).alias(a) for a in VIEW_LABEL_ORDER]
+    return keyed.select(*VIEW_FACT_COLUMNS, *labels, *extra)
