@@ -126,16 +126,29 @@ def refresh_and_validate(batch: DataFrame, wh: Warehouse, measure_scale: int = 0
     refresh. Returns the report when the gate passes.
     """
     refresh_counts(batch, wh, measure_scale)
+    rows = record_gate(wh)
+    enforce_gate(rows)
+    return wh.spark.createDataFrame(rows, GATE_REPORT_SCHEMA)
+
+
+def record_gate(wh: Warehouse, run_id: str | None = None) -> list:
+    """Run the gate on the stored star and append its report under ``run_id``.
+
+    Returns the ``(check, observed, passed)`` rows without judging them, so the
+    caller decides whether a failure stops its job. A fresh id is drawn when none
+    is given; a stream passes its micro-batch id, so a replayed micro-batch writes
+    its report again under the same id.
+    """
     rows = gate_checks(wh.dimensions(), wh.fact())
     report = wh.spark.createDataFrame(rows, GATE_REPORT_SCHEMA)
-    run_id = wh.spark.range(1).select(F.expr("uuid()")).first()[0]
+    if run_id is None:
+        run_id = wh.spark.range(1).select(F.expr("uuid()")).first()[0]
     wh.append(
         "GATE_REPORTS",
         report.withColumn("run_id", F.lit(run_id)).withColumn("checked_at", F.localtimestamp()),
         namespace="dw",
     )
-    enforce_gate(rows)
-    return report
+    return rows
 
 
 def read_gate_report(wh: Warehouse) -> DataFrame:
