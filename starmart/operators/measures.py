@@ -247,3 +247,47 @@ def measure_catalog(view: DataFrame, by=("AREA_NAME",)) -> DataFrame:
         F.min("TRANSACTION_DATE").alias("first_transaction"),
         F.max("TRANSACTION_DATE").alias("last_transaction"),
     )
+
+
+# Lower edges, in AED per square foot, of the dashboard's price bands; the last
+# band is open-ended.
+PRICE_BAND_EDGES = (500.0, 1000.0, 1500.0, 2000.0, 3000.0)
+
+
+def line_price_per_sqft() -> Column:
+    """Price per square foot of one eligible line item (NULL when not eligible)."""
+    value = F.col("TRANSACTION_VALUE_AED").cast("double")
+    area = F.col("ACTUAL_AREA_SQM").cast("double")
+    return F.when(eligible_for_price(), value / (area * F.lit(SQFT_PER_SQM)))
+
+
+def price_bands(view: DataFrame, by=("AREA_NAME",), edges=PRICE_BAND_EDGES) -> DataFrame:
+    """Eligible line items per group in fixed price-per-sqft bands, with each band's share.
+
+    A line item falls in the band ``[band_from, band_to)`` holding its own price per
+    square foot; the first band starts at 0 and the last has no upper edge
+    (``band_to`` NULL). ``share`` is the band's line items over the group's eligible
+    line items. Only bands that hold line items appear. The shares are taken over
+    the aggregated table (groups x bands rows), so a group holding most of the data
+    costs no more than any other.
+    """
+    edges = sorted(float(e) for e in edges)
+    if not edges or edges[0] <= 0:
+        raise ValueError("price band edges must be positive")
+    price = line_price_per_sqft()
+    band = sum((F.when(price >= F.lit(e), 1).otherwise(0) for e in edges), F.lit(0))
+    lows = F.array(F.lit(0.0), *[F.lit(e) for e in edges])
+    highs = F.array(*[F.lit(e) for e in edges], F.lit(None).cast("double"))
+    per_band = (
+        view.filter(eligible_for_price())
+        .groupBy(*by, band.alias("_band"))
+        .agg(line_items().alias("line_items"))
+    )
+    group_total = F.sum("line_items").over(Window.partitionBy(*by))
+    return per_band.select(
+        *by,
+        F.element_at(lows, F.col("_band") + 1).alias("band_from"),
+        F.element_at(highs, F.col("_band") + 1).alias("band_to"),
+        "line_items",
+        (F.col("line_items") / group_total).alias("share"),
+    )

@@ -95,3 +95,8 @@ def landing_repeat_loads(spark: SparkSession, folder: str) -> DataFrame:
         .filter(F.col("copies") > 1)
         .select("transaction_number", "instance_date", "trans_value", "copies", "first_loaded", "last_loaded")
     )
+
+
+def load_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing load day: rows appended, transactions, repeats of earlier loads."""
+    return landing.load_history(landing_rows(spark, folder))

@@ -582,3 +582,27 @@ LANDING_NULL_SUMMARY_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
 LANDING_REPEATS_SQL = f"""SELECT transaction_number, instance_date, trans_value, count(*) AS copies,
   min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
 FROM landing_rows GROUP BY {', '.join(STAGING_COLUMNS[:22])} HAVING count(*) > 1"""
+
+# Price bands: lower edges in AED per square foot, the last band open-ended.
+BAND_EDGES_SQL = "[0.0, 500.0, 1000.0, 1500.0, 2000.0, 3000.0]"
+PRICE_BANDS_SQL = f"""WITH {star_ctes()}, {VIEW_CTE},
+priced AS (
+  SELECT AREA_NAME, CAST(TRANSACTION_VALUE_AED AS DOUBLE) / (CAST(ACTUAL_AREA_SQM AS DOUBLE) * 10.7639104) AS price
+  FROM view WHERE TRANSACTION_VALUE_AED > 0 AND ACTUAL_AREA_SQM > 0
+),
+banded AS (
+  SELECT AREA_NAME, list_max(list_filter({BAND_EDGES_SQL}, lambda e: e <= price)) AS band_from FROM priced
+)
+SELECT AREA_NAME, band_from, list_min(list_filter({BAND_EDGES_SQL}, lambda e: e > band_from)) AS band_to,
+  count(*) AS line_items, count(*) / sum(count(*)) OVER (PARTITION BY AREA_NAME) AS share
+FROM banded GROUP BY AREA_NAME, band_from"""
+
+LOAD_HISTORY_SQL = f"""WITH per_day AS (
+  SELECT transaction_number, instance_date, CAST(loaded_at AS DATE) AS load_date,
+    min(CAST(loaded_at AS DATE)) OVER (PARTITION BY {', '.join(STAGING_COLUMNS[:22])}) AS first_day
+  FROM landing_rows
+)
+SELECT load_date, count(*) AS rows_appended, count(DISTINCT transaction_number) AS transactions,
+  count(*) FILTER (WHERE load_date > first_day) AS repeated_rows,
+  min(instance_date) AS first_instance, max(instance_date) AS last_instance
+FROM per_day GROUP BY load_date"""

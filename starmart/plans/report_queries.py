@@ -112,3 +112,8 @@ def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_measure_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The full set of dashboard measures per area."""
     return measures.measure_catalog(_view(spark, folder, extra=("TOTAL_BUYERS", "TOTAL_SELLERS")))
+
+
+def price_bands_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each area's eligible line items in fixed price-per-sqft bands."""
+    return measures.price_bands(_view(spark, folder), ["AREA_NAME"])

@@ -85,6 +85,8 @@ CASES = [
     (lq.latest_landing_rows, ref.LATEST_LANDING_SQL),
     (lq.landing_null_summary, ref.LANDING_NULL_SUMMARY_SQL),
     (lq.landing_repeat_loads, ref.LANDING_REPEATS_SQL),
+    (rq.price_bands_by_area, ref.PRICE_BANDS_SQL),
+    (lq.load_history, ref.LOAD_HISTORY_SQL),
 ]
 
 
