@@ -12,20 +12,20 @@ from starmart.plans import star
 from starmart.sources.warehouse import Warehouse
 from tests.conftest import staging_df, staging_row
 
-D1, D2, D3 = dt.date(2024, 1, 2), dt.date(2024, 1, 3), dt.date(2024, 1, 4)
+DAY1, DAY2, DAY3 = dt.date(2024, 1, 2), dt.date(2024, 1, 3), dt.date(2024, 1, 4)
 
 
 def sample_rows():
     """Made-up staging rows covering repeats, re-cased copies, corrections and orphans."""
     return [
-        staging_row(transaction_number="TX1", export_date=D1),
-        staging_row(transaction_number="TX1", export_date=D1),  # exact copy
-        staging_row(transaction_number=" TX1 ", area_en="harbor quarter ", export_date=D2),  # re-cased resend
-        staging_row(transaction_number="TX1", trans_value="1000000.00", export_date=D2),  # corrected record
-        staging_row(transaction_number="TX2", area_en="North Bay", project_en=None, rooms_en="na", export_date=D2),
-        staging_row(transaction_number="TX3", area_en=None, prop_sb_type_en="", export_date=D3),  # orphan area
-        staging_row(transaction_number="TX4", area_en="", instance_date="2024-08-15 09:00:00", export_date=D3),
-        staging_row(transaction_number="TX5", instance_date="bad", project_en="  ", export_date=D3),
+        staging_row(transaction_number="TX1", export_date=DAY1),
+        staging_row(transaction_number="TX1", export_date=DAY1),  # exact copy
+        staging_row(transaction_number=" TX1 ", area_en="harbor quarter ", export_date=DAY2),  # re-cased resend
+        staging_row(transaction_number="TX1", trans_value="1000000.00", export_date=DAY2),  # corrected record
+        staging_row(transaction_number="TX2", area_en="North Bay", project_en=None, rooms_en="na", export_date=DAY2),
+        staging_row(transaction_number="TX3", area_en=None, prop_sb_type_en="", export_date=DAY3),  # orphan area
+        staging_row(transaction_number="TX4", area_en="", instance_date="2024-08-15 09:00:00", export_date=DAY3),
+        staging_row(transaction_number="TX5", instance_date="bad", project_en="  ", export_date=DAY3),
     ]
 
 
@@ -55,20 +55,20 @@ def test_build_counts_members_and_fingerprints(spark, workdir):
 
 def test_refresh_is_idempotent_and_order_free(spark, workdir):
     rows = sample_rows()
-    by_day = {d: [r for r in rows if r[22] == d] for d in (D1, D2, D3)}
+    by_day = {d: [r for r in rows if r[22] == d] for d in (DAY1, DAY2, DAY3)}
     full = Warehouse(spark, f"{workdir}/full")
     star.build_star(staging_df(spark, rows), full)
 
     forward = Warehouse(spark, f"{workdir}/forward")
-    star.build_star(staging_df(spark, by_day[D1]), forward)
-    for d in (D2, D3):
+    star.build_star(staging_df(spark, by_day[DAY1]), forward)
+    for d in (DAY2, DAY3):
         star.refresh_star(staging_df(spark, by_day[d]), forward)
-    again = counts(star.refresh_star(staging_df(spark, by_day[D3] + by_day[D2]), forward))
+    again = counts(star.refresh_star(staging_df(spark, by_day[DAY3] + by_day[DAY2]), forward))
     assert set(again.values()) == {0}
 
     backward = Warehouse(spark, f"{workdir}/backward")
-    star.build_star(staging_df(spark, by_day[D3]), backward)
-    for d in (D2, D1):
+    star.build_star(staging_df(spark, by_day[DAY3]), backward)
+    for d in (DAY2, DAY1):
         star.refresh_star(staging_df(spark, by_day[d]), backward)
 
     def content(wh):
@@ -100,7 +100,7 @@ def test_replay_matches_sequential_refreshes(spark, workdir):
     replayed = Warehouse(spark, f"{workdir}/replay")
     report = star.replay_batches(staging_df(spark, rows), replayed).orderBy("export_date").collect()
     seq = Warehouse(spark, f"{workdir}/seq")
-    for d in (D1, D2, D3):
+    for d in (DAY1, DAY2, DAY3):
         inserted = star.refresh_counts(staging_df(spark, [r for r in rows if r[22] == d]), seq)
         row = [r for r in report if r["export_date"] == d][0]
         assert row["fact_inserted"] == inserted["FACT_TRANSACTIONS"]
