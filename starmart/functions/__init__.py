@@ -1,5 +1,6 @@
 """Column expressions used throughout the warehouse (all JVM built-ins)."""
 
+from starmart.functions.aggregates import exact_mean
 from starmart.functions.hashing import content_digest, encode_part, row_fingerprint, surrogate_key
 from starmart.functions.labels import (
     NOT_APPLICABLE,
@@ -28,6 +29,7 @@ __all__ = [
     "default_if_blank",
     "display_label",
     "encode_part",
+    "exact_mean",
     "is_blank",
     "is_plain_number",
     "is_timestamp_text",

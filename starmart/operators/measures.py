@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions import NOT_SPECIFIED, display_label, normalize_label
+from starmart.functions import NOT_SPECIFIED, display_label, exact_mean, normalize_label
 from starmart.operators.dimensions import DIM_AREA, DIM_PROJECT, DIMENSIONS
 from starmart.operators.lookups import MAX_BROADCAST_ROWS, bounded_broadcast
 
@@ -236,14 +236,14 @@ def measure_catalog(view: DataFrame, by=("AREA_NAME",)) -> DataFrame:
         price_per_sqft().alias("price_per_sqft"),
         lines.alias("line_items"),
         tx.alias("transactions"),
-        F.avg("TRANSACTION_VALUE_AED").cast("double").alias("avg_value_per_line"),
+        exact_mean("TRANSACTION_VALUE_AED").alias("avg_value_per_line"),
         F.try_divide(F.sum("TRANSACTION_VALUE_AED").cast("double"), tx).alias("avg_value_per_transaction"),
         F.try_divide(lines, tx).cast("double").alias("lines_per_transaction"),
         F.try_divide(F.count_if(F.col("IS_OFFPLAN") == "OFF-PLAN"), lines).cast("double").alias("offplan_share"),
         F.try_divide(F.count_if(F.col("IS_FREEHOLD") == "FREE HOLD"), lines).cast("double").alias("freehold_share"),
-        F.avg("TOTAL_BUYERS").cast("double").alias("avg_buyers"),
-        F.avg("TOTAL_SELLERS").cast("double").alias("avg_sellers"),
-        F.avg("ACTUAL_AREA_SQM").cast("double").alias("avg_actual_area_sqm"),
+        exact_mean("TOTAL_BUYERS").alias("avg_buyers"),
+        exact_mean("TOTAL_SELLERS").alias("avg_sellers"),
+        exact_mean("ACTUAL_AREA_SQM").alias("avg_actual_area_sqm"),
         F.min("TRANSACTION_DATE").alias("first_transaction"),
         F.max("TRANSACTION_DATE").alias("last_transaction"),
     )

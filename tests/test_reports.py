@@ -80,3 +80,57 @@ def test_load_history_counts_repeats_of_earlier_days_only(spark):
     assert (day2["rows_appended"], day2["transactions"], day2["repeated_rows"]) == (3, 3, 1)
     assert (day3["rows_appended"], day3["transactions"], day3["repeated_rows"]) == (1, 1, 1)
     assert day1["first_instance"] == day1["last_instance"] == dt.datetime(2024, 1, 1, 10)
+
+
+def test_measure_catalog_matches_plain_python(spark, sf_small):
+    from starmart.plans.inputs import staging
+    from starmart.plans.report_queries import kpi_measure_catalog
+    from starmart.plans.star import line_item_view
+
+    view = line_item_view(staging(spark, sf_small), extra=("TOTAL_BUYERS", "TOTAL_SELLERS")).collect()
+    groups = {}
+    for r in view:
+        groups.setdefault(r["AREA_NAME"], []).append(r)
+
+    def mean(values):
+        values = [float(v) for v in values if v is not None]
+        return sum(values) / len(values) if values else None
+
+    want = {}
+    for area, rows in groups.items():
+        values = [r["TRANSACTION_VALUE_AED"] for r in rows]
+        numbers = {r["TRANSACTION_NUMBER"] for r in rows if r["TRANSACTION_NUMBER"] is not None}
+        ok = [r for r in rows if (r["TRANSACTION_VALUE_AED"] or 0) > 0 and (r["ACTUAL_AREA_SQM"] or 0) > 0]
+        dates = [r["TRANSACTION_DATE"] for r in rows if r["TRANSACTION_DATE"] is not None]
+        known = [v for v in values if v is not None]
+        want[area] = {
+            "total_value": sum(known) if known else None,
+            "price_per_sqft": (
+                float(sum(r["TRANSACTION_VALUE_AED"] for r in ok))
+                / (float(sum(r["ACTUAL_AREA_SQM"] for r in ok)) * SQFT_PER_SQM)
+                if ok
+                else None
+            ),
+            "line_items": len(rows),
+            "transactions": len(numbers),
+            "avg_value_per_line": mean(values),
+            "avg_value_per_transaction": float(sum(known)) / len(numbers) if numbers and known else None,
+            "lines_per_transaction": len(rows) / len(numbers) if numbers else None,
+            "offplan_share": sum(r["IS_OFFPLAN"] == "OFF-PLAN" for r in rows) / len(rows),
+            "freehold_share": sum(r["IS_FREEHOLD"] == "FREE HOLD" for r in rows) / len(rows),
+            "avg_buyers": mean(r["TOTAL_BUYERS"] for r in rows),
+            "avg_sellers": mean(r["TOTAL_SELLERS"] for r in rows),
+            "avg_actual_area_sqm": mean(r["ACTUAL_AREA_SQM"] for r in rows),
+            "first_transaction": min(dates) if dates else None,
+            "last_transaction": max(dates) if dates else None,
+        }
+
+    got = {r["AREA_NAME"]: r.asDict() for r in kpi_measure_catalog(spark, sf_small).collect()}
+    assert set(got) == set(want)
+    for area, expected in want.items():
+        for name, value in expected.items():
+            actual = got[area][name]
+            if isinstance(value, float) and actual is not None:
+                assert abs(float(actual) - value) <= 1e-9 * max(1.0, abs(value)), (area, name, actual, value)
+            else:
+                assert actual == value, (area, name, actual, value)
