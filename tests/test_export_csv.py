@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
 import os
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.schemas import EXPORT_COLUMNS, EXPORT_HEADER
@@ -125,3 +128,26 @@ def test_reads_plain_and_compressed_files(spark, workdir):
     recs = export_csv.read_export_csv(spark, workdir)
     got = recs.groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).collect()
     assert {r["file_name"]: r["n"] for r in got} == {"one.csv": 2, "two.csv.gz": 2}
+
+
+@pytest.mark.parametrize("subfolder", ["sf0.001", "odd"])
+def test_file_summary_matches_python_csv(spark, data_root, subfolder):
+    from starmart.plans.load_queries import export_file_summary
+
+    table = pq.read_table(f"{data_root}/{subfolder}/export_lines.parquet").to_pylist()
+    want = {}
+    for r in table:
+        text = r["line"].removeprefix(BOM)
+        width = len(next(csv.reader([text])))
+        s = want.setdefault(r["file_name"], {"lines": 0, "records": 0, "header_fields": None, "text_bytes": 0})
+        s["lines"] += 1
+        s["text_bytes"] += len(r["line"].encode("utf-8"))
+        if r["line_no"] == 1:
+            s["header_fields"] = width
+        elif r["line"] != "" and width == 22:
+            s["records"] += 1
+    got = {
+        r["file_name"]: {k: r[k] for k in ("lines", "records", "header_fields", "text_bytes")}
+        for r in export_file_summary(spark, f"{data_root}/{subfolder}").collect()
+    }
+    assert got == want
