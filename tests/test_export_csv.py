@@ -151,3 +151,61 @@ def test_file_summary_matches_python_csv(spark, data_root, subfolder):
         for r in export_file_summary(spark, f"{data_root}/{subfolder}").collect()
     }
     assert got == want
+
+
+def split_fields(text):
+    """Fields of one CSV line: an unquoted empty field is None, a quoted one ''."""
+    out, i, n = [], 0, len(text)
+    while True:
+        if i < n and text[i] == '"':
+            i, buf = i + 1, []
+            while i < n:
+                if text[i] == '"':
+                    if i + 1 < n and text[i + 1] == '"':
+                        buf.append('"')
+                        i += 2
+                        continue
+                    i += 1
+                    break
+                buf.append(text[i])
+                i += 1
+            while i < n and text[i] != ",":
+                buf.append(text[i])
+                i += 1
+            out.append("".join(buf))
+        else:
+            j = text.find(",", i)
+            j = n if j < 0 else j
+            out.append(text[i:j] or None)
+            i = j
+        if i >= n:
+            return out
+        i += 1
+        if i == n:
+            out.append(None)
+            return out
+
+
+@pytest.mark.parametrize("subfolder", ["sf0.001", "odd"])
+def test_precheck_matches_python(spark, data_root, subfolder):
+    from starmart.plans.load_queries import precheck_export
+
+    want = {}
+    for r in pq.read_table(f"{data_root}/{subfolder}/export_lines.parquet").to_pylist():
+        fields = split_fields(r["line"].removeprefix(BOM))
+        s = want.setdefault(r["file_name"], {"data_rows": 0, "column_count": None, "null_cells": 0, "numbers": set()})
+        if r["line_no"] == 1:
+            s["column_count"] = len(fields)
+        elif r["line"] != "" and len(fields) == 22:
+            s["data_rows"] += 1
+            s["null_cells"] += sum(f is None for f in fields)
+            s["numbers"].add(fields[0])
+    want = {
+        name: (s["data_rows"], s["column_count"], s["null_cells"], s["data_rows"] - len(s["numbers"]))
+        for name, s in want.items()
+    }
+    got = {
+        r["file_name"]: (r["data_rows"], r["column_count"], r["null_cells"], r["surplus_numbers"])
+        for r in precheck_export(spark, f"{data_root}/{subfolder}").collect()
+    }
+    assert got == want
