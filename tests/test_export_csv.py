@@ -209,3 +209,21 @@ def test_precheck_matches_python(spark, data_root, subfolder):
         for r in precheck_export(spark, f"{data_root}/{subfolder}").collect()
     }
     assert got == want
+
+
+def test_load_reconciliation_accounts_for_every_record(spark, data_root):
+    from starmart.plans.load_queries import load_reconciliation, load_typed_landing, rejected_lines
+
+    folder = f"{data_root}/odd"
+    records_parsed = sum(
+        1
+        for r in pq.read_table(f"{folder}/export_lines.parquet").to_pylist()
+        if r["line_no"] != 1 and r["line"] != "" and len(split_fields(r["line"].removeprefix(BOM))) == 22
+    )
+    got = load_reconciliation(spark, folder).first()
+    assert got["rows_before"] == pq.read_metadata(f"{folder}/landing_rows.parquet").num_rows
+    assert got["records_parsed"] == records_parsed
+    assert got["rows_added"] == got["rows_after"] - got["rows_before"] == load_typed_landing(spark, folder).count()
+    bad_values = rejected_lines(spark, folder).filter(F.col("reason") == "bad_value").count()
+    assert bad_values > 0
+    assert got["rows_added"] + bad_values == records_parsed
