@@ -37,7 +37,7 @@ health-clinic weather-report travel-guide cooking-recipes garden-tips music-revi
 film-festival local-council national-park blog/travel-notes photo-gallery code-forum wiki/physics
 math-lectures art-history car-repair bike-shop farm-stories family-farm language-course
 research-lab open-data software-docs free-library movie-reviews football-results kids-games
-small-business job-market law-review
+small-business job-market law-review www/index m/home example/about blog/archive shop/contact
 """
 
 
