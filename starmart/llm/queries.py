@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, language, main_text, packing, quality_rules, url_filter, warc
+from starmart.llm import decontamination, language, main_text, near_duplicates, packing, pseudo_likelihood, quality_rules
+from starmart.llm import repeated_passages, url_filter, warc
 from starmart.session import new_run_dir
 
 URL_RULES = ["allow org/", "block example.org/es/", "block example.org/en/1", "allow com/fr/", "block com/de/"]
@@ -100,3 +101,28 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     texts = main_text.extract_main_text(_table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How predictable each document's words are from their neighbours."""
+    documents = _table(spark, folder, "documents")
+    return pseudo_likelihood.score_documents(documents, pseudo_likelihood.learn_scorer(documents))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that occur anywhere else."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    cut = repeated_passages.remove_repeated(documents.withColumn("n_bytes", n_bytes))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
