@@ -244,3 +244,12 @@ def judge_quality(documents: DataFrame, rules: list[RejectRule], text: str = "te
     them; repeated rows are judged alike; all other columns stay.
     """
     return with_statistics(documents.drop("rejected_by"), text).withColumn("rejected_by", rejecting_rule(rules))
+
+
+def keep_texts(documents: DataFrame, rules: list[RejectRule], basics: Column, text: str = "text") -> DataFrame:
+    """The rows that neither ``basics`` (over the statistics) nor a rule rejects, unchanged."""
+    judged = judge_quality(documents, rules, text).withColumn("__row", F.monotonically_increasing_id())
+    # Filtering on the row number keeps Spark from moving the filter below the statistics,
+    # where it would repeat their expressions for every mention.
+    kept = judged.where(~basics & F.col("rejected_by").isNull() & (F.col("__row") >= 0))
+    return kept.select(*(F.col(f"`{c}`") for c in documents.columns if c in kept.columns))
