@@ -20,8 +20,7 @@ from starmart.llm.queries import SEQUENCE_LENGTH, failed_basics
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the basic limits or the learned quality rules reject."""
     rules = quality_rules.learn_rules(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    judged = quality_rules.judge_quality(docs, rules)
-    return judged.where(~failed_basics() & F.col("rejected_by").isNull()).select(docs.columns)
+    return quality_rules.keep_texts(docs, rules, failed_basics())
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
