@@ -33,9 +33,8 @@ COUNT_CLASSES = 1 << 16
 #: Members of a list that are compared directly; longer ones first meet a few members.
 CROWD = 32
 PIVOTS = 8
-PIVOT_ROUNDS = 3
-#: Nodes whose ids are broadcast to find their texts again; beyond, the join is shuffled.
-BROADCAST_NODES = 2_000_000
+#: Most rows of hashes that are broadcast; more of them are joined by a shuffle.
+BROADCAST_ROWS = 2_000_000
 BATCH_BYTES = 8 << 20
 CLASS_SHIFT = np.uint64(48)
 
@@ -102,10 +101,10 @@ class Comparison:
         self.links = None
         self.connected = members.select("node", F.col("node").alias("component"))
 
-    def verify(self, pairs: DataFrame) -> bool:
+    def verify(self, pairs: DataFrame) -> None:
         """Compare the whole sets of node pairs (a, b) and connect those alike enough.
 
-        Pairs connected already are left out. Returns whether any link was found.
+        Pairs connected already are left out.
         """
         connected = self.connected
         left = connected.select(F.col("node").alias("a"), F.col("component").alias("ca"))
@@ -119,11 +118,10 @@ class Comparison:
         alike = 100 * common >= self.percent * (F.size("sa") + F.size("sb") - common)
         found = stored(whole.where(alike).select("a", "b"), "similar")
         if found.isEmpty():
-            return False
+            return
         self.links = found if self.links is None else self.links.union(found)
         grown = connected_components(self.links)
         self.connected = self.members.select("node").join(grown, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
-        return True
 
     def by_group(self) -> DataFrame:
         """Each group's component, NULL if its members are in several."""
@@ -131,6 +129,10 @@ class Comparison:
         return whole.select("group", F.when(F.col("x") == F.col("y"), F.col("x")).alias("component"))
 
 
+def _broadcast_if_small(hashes: DataFrame) -> DataFrame:
+    return F.broadcast(hashes) if hashes.count() <= BROADCAST_ROWS else hashes
+
+
 def _crowded(lists: DataFrame, work: Comparison) -> tuple[DataFrame, DataFrame]:
     """Long lists of groups, and large groups, that are not connected throughout yet."""
     groups = work.by_group()
@@ -142,15 +144,15 @@ def _crowded(lists: DataFrame, work: Comparison) -> tuple[DataFrame, DataFrame]:
     return long_lists.join(unsettled.select("shingle"), "shingle"), large.join(groups.where("component is null"), "group").select("group")
 
 
-def _pivot_pairs(lists: DataFrame, large: DataFrame, work: Comparison, turn: int, percent: int) -> DataFrame:
-    """All members of crowded lists, each with a few members that this turn picks by hash."""
-    part = F.pmod(F.xxhash64("group", F.lit(-turn - 1)), F.lit(PIVOTS))
-    chosen = lists.groupBy("shingle", part.alias("part")).agg(F.min_by(F.struct("group", "n", "place"), F.xxhash64("group", F.lit(turn))).alias("pivot"))
+def _pivot_pairs(lists: DataFrame, large: DataFrame, work: Comparison, percent: int) -> DataFrame:
+    """All members of crowded lists, each with a few members picked by hash."""
+    part = F.pmod(F.xxhash64("group", F.lit(1)), F.lit(PIVOTS))
+    chosen = lists.groupBy("shingle", part.alias("part")).agg(F.min_by(F.struct("group", "n", "place"), F.xxhash64("group")).alias("pivot"))
     pivots = chosen.select("shingle", "pivot.*")
     pairs = lists.alias("g").join(pivots.alias("h"), "shingle").where("g.group != h.group").where(_fits(percent))
     pairs = pairs.select(F.col("g.group").alias("group"), F.col("h.group").alias("pivot_group")).union(large.select("group", F.col("group").alias("b")))
-    part = F.pmod(F.xxhash64("node", F.lit(-turn - 1)), F.lit(PIVOTS))
-    few = work.members.groupBy(F.col("group").alias("pivot_group"), part.alias("part")).agg(F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("b"))
+    part = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(PIVOTS))
+    few = work.members.groupBy(F.col("group").alias("pivot_group"), part.alias("part")).agg(F.min_by("node", F.xxhash64("node")).alias("b"))
     return pairs.distinct().join(few, "pivot_group").join(work.members.withColumnRenamed("node", "a"), "group").where("a != b").select("a", "b")
 
 
@@ -195,31 +197,29 @@ def near_duplicates(
     ranks = np.zeros(COUNT_CLASSES, np.int64)
     for row in counted.collect():  # COUNT_CLASSES rows at most
         ranks[row["class"]] = row["n"]
-    rows = stored(source.mapInArrow(_nodes(size, percent, ranks), f"id {id_type}, text_hash long, n long, node binary, prefix array<long>"), "nodes")
-
-    nodes = rows.where("n > 0").groupBy("node").agg(F.min(F.struct("id", "text_hash")).alias("first"), F.min("id").alias("first_id"), F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix"))
-    nodes = nodes.withColumn("group", F.xxhash64("n", "prefix"))
-    groups = nodes.groupBy("group").agg(F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix"), F.count("*").alias("members"))
-    listed = groups.select(F.posexplode("prefix").alias("place", "shingle"), "group", "n", "members")
-    shared = listed.groupBy("shingle").agg(F.count("*").alias("listed")).where("listed > 1")
-    lists = stored(listed.join(shared, "shingle").select("shingle", "group", "n", "place", "listed"), "lists")
+    rows = source.mapInArrow(_nodes(size, percent, ranks), f"id {id_type}, text_hash long, n long, node binary, prefix array<long>")
+    rows = stored(rows.withColumn("group", F.xxhash64("n", "prefix")), "documents")
+
+    filled = rows.where("n > 0")
+    nodes = filled.groupBy("node").agg(F.min(F.struct("id", "text_hash")).alias("first"), F.min("id").alias("first_id"), F.any_value("group").alias("group"))
+    nodes = stored(nodes, "nodes")
+    groups = stored(filled.groupBy("group").agg(F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix")), "groups")
+    listed = groups.select(F.posexplode("prefix").alias("place", "shingle"), "group", "n")
+    shared = stored(listed.groupBy("shingle").agg(F.count("*").alias("listed")).where("listed > 1"), "shared")
+    lists = stored(listed.join(_broadcast_if_small(shared), "shingle"), "lists")
     # A group of several nodes is a list of its own: they share their whole prefix.
-    partners = lists.select("group").distinct().union(groups.where("members > 1").select("group")).distinct()
-    members = stored(nodes.select("node", "group").join(partners, "group"), "members")
+    several = nodes.groupBy("group").agg(F.count("*").alias("members")).where("members > 1").select("group")
+    members = stored(nodes.select("node", "group").join(lists.select("group").union(several).distinct(), "group"), "members")
 
     # Whole sets are needed only for nodes that share a prefix shingle: one text of each.
     wanted = nodes.join(members.select("node"), "node", "left_semi").select("first.*").withColumnRenamed("id", "first_id")
-    wanted = F.broadcast(wanted) if members.count() <= BROADCAST_NODES else wanted
+    wanted = _broadcast_if_small(stored(wanted, "wanted"))
     texts = source.join(wanted, ["text_hash"]).where(F.col("id").eqNullSafe(F.col("first_id"))).select("text")
     sets = stored(texts.mapInArrow(_whole_sets(size), "node binary, shingles array<long>").dropDuplicates(["node"]), "sets")
 
     work = Comparison(members, sets, percent)
-    for turn in range(PIVOT_ROUNDS):
-        long_lists, large_groups = _crowded(lists, work)
-        if long_lists.isEmpty() and large_groups.isEmpty():
-            break
-        if not work.verify(_pivot_pairs(long_lists, large_groups, work, turn, percent)):
-            break
+    long_lists, large_groups = _crowded(lists, work)
+    work.verify(_pivot_pairs(long_lists, large_groups, work, percent))
     work.verify(_open_pairs(lists, work, percent))
 
     classes = nodes.select("node", "first_id").join(work.connected, "node", "left").withColumn("component", F.coalesce("component", "node"))
