@@ -15,11 +15,12 @@ from pyspark.sql import types as T
 from starmart.functions._util import col_of
 
 # 'YYYY-MM-DD HH:MM:SS' with an hour from 00 to 23; the cast then rejects
-# impossible calendar dates and minutes or seconds above 59.
-TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-9]{2}:[0-9]{2}$"
+# impossible calendar dates and minutes or seconds above 59. ``\z`` is the very end:
+# ``$`` would let a final line break pass.
+TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-9]{2}:[0-9]{2}\z"
 
 # Optional sign, digits, optional point followed by digits; no grouping commas.
-PLAIN_NUMBER_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def is_timestamp_text(c) -> Column:

@@ -96,15 +96,16 @@ def late_arrivals(stg: DataFrame, late_after_days: int = 30) -> DataFrame:
 def approx_quartiles(view: DataFrame, by: str, value: str = "TRANSACTION_VALUE_AED", accuracy: int = 10_000) -> DataFrame:
     """Approximate 25th, 50th and 75th percentiles per group, with the exact count of values.
 
+    A group whose values are all NULL has NULL percentiles and a count of 0.
+
     Each group keeps a bounded quantile summary (rank error at most 1/accuracy of the
     group size), merged map-side; values are never collected per group.
     """
     q = F.percentile_approx(value, [0.25, 0.5, 0.75], accuracy)
     vtype = view.schema[value].dataType
     return (
-        view.filter(F.col(value).isNotNull())
-        .groupBy(by)
-        .agg(q.alias("_q"), F.count(F.lit(1)).alias("values_counted"))
+        view.groupBy(by)
+        .agg(q.alias("_q"), F.count(value).alias("values_counted"))
         .select(
             by,
             F.col("_q")[0].cast(vtype).alias("q1"),

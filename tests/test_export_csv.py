@@ -227,3 +227,33 @@ def test_load_reconciliation_accounts_for_every_record(spark, data_root):
     bad_values = rejected_lines(spark, folder).filter(F.col("reason") == "bad_value").count()
     assert bad_values > 0
     assert got["rows_added"] + bad_values == records_parsed
+
+
+def test_quotes_inside_plain_fields_are_text(spark):
+    line = to_line(record(project_en=None, master_project_en=None)).split(",")
+    line[-2:] = ['5" pipe', '6" pipe']
+    got = export_csv.classify_lines(lines_df(spark, [EXPORT_HEADER, ",".join(line)])).where("line_no = 2").first()
+    assert got["field_count"] == 22 and got["line_kind"] == "data"
+
+
+def test_header_is_known_by_its_names(spark):
+    quoted = ",".join(f'"{c.lower()}"' for c in EXPORT_HEADER.split(","))
+    kinds = export_csv.classify_lines(lines_df(spark, [quoted, to_line(record())]), line_no_col=None)
+    assert sorted(r["line_kind"] for r in kinds.collect()) == ["data", "header"]
+
+
+def test_file_without_records_is_reported(spark, workdir):
+    from starmart.sources import landing
+    from starmart.sources.warehouse import Warehouse
+
+    result = landing.load_lines(lines_df(spark, [EXPORT_HEADER]), Warehouse(spark, workdir), "only-header")
+    assert [(r["rows_parsed"], r["rows_loaded"], r["errors_seen"], r["first_error"]) for r in result["report"].collect()] == [(0, 0, 0, None)]
+
+
+def test_final_line_break_is_no_value(spark):
+    from pyspark.sql import functions as F
+
+    from starmart.functions.parsing import safe_number, safe_timestamp
+
+    row = spark.range(1).select(safe_number(F.lit("100\n")).alias("n"), safe_timestamp(F.lit("2024-01-02 03:04:05\n")).alias("t")).first()
+    assert (row["n"], row["t"]) == (None, None)
