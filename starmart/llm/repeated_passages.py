@@ -111,23 +111,31 @@ def _contexts(length: int):
 
 
 def sorted_suffixes(symbols: np.ndarray, length: int) -> np.ndarray:
-    """Starts of all suffixes in the order of their first ``length`` symbols or more."""
+    """Starts of all suffixes in the order of their first ``length`` symbols or more.
+
+    Each round doubles the symbols that count, by the ranks found so far, and sorts only
+    the suffixes that are still tied.
+    """
     n = len(symbols)
-    key = symbols.astype(np.int64)
-    covered = 1
-    while covered < 4:  # up to four symbols fit into one number
-        key = (key << (9 * covered)) | np.append(key[covered:], np.zeros(min(covered, n), np.int64))[:n]
-        covered *= 2
+    # Seven symbols of nine bits fit into one number.
+    covered, padded = 7, np.append(symbols.astype(np.int64), np.zeros(6, np.int64))
+    key = padded[:n].copy()
+    for i in range(1, covered):
+        key = (key << 9) | padded[i : i + n]
+    order = np.argsort(key)
+    slots, suffixes, key = np.arange(n), order, key[order]
+    rank = np.full(n + 1, -1)  # the place of a suffix's first equal; the last is the end
     while True:
-        order = np.argsort(key, kind="stable")
-        ranked = key[order]
-        rank = np.empty(n, np.int64)
-        rank[order] = np.concatenate(([0], np.cumsum(ranked[1:] != ranked[:-1]))) + 1
-        if covered >= length or rank[order[-1]] == n:
+        new = np.append(True, key[1:] != key[:-1])
+        rank[suffixes] = slots[np.maximum.accumulate(np.where(new, np.arange(len(slots)), 0))]
+        tied = ~new | ~np.append(new[1:], True)
+        slots, suffixes = slots[tied], suffixes[tied]
+        if covered >= length or not len(slots):
             return order
-        after = np.zeros(n, np.int64)
-        after[: max(0, n - covered)] = rank[covered:]
-        key = rank * (n + 1) + after
+        key = rank[suffixes] * (n + 1) + rank[np.minimum(suffixes + covered, n)] + 1
+        by_key = np.argsort(key)
+        suffixes, key = suffixes[by_key], key[by_key]
+        order[slots] = suffixes
         covered *= 2
 
 
