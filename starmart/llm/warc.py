@@ -156,7 +156,7 @@ def _decode(source: ByteRange, at: int) -> tuple[bytes, int] | None:
             data = source.read(position, 16 << 10)
             position += len(data)
             parts.append(unpacker.decompress(data))
-            if len(parts) == 1 and not parts[0].startswith(b"WARC/"[: max(1, len(parts[0]))]):
+            if len(parts) == 1 and not parts[0].startswith(b"WARC/"[: len(parts[0])]):
                 return None
     except zlib.error:
         return None

@@ -146,6 +146,20 @@ def test_archive_round_trip(spark, tmp_path):
         assert bytes(r["payload"]) == (b"" if revisit else (html or "").encode())
 
 
+def test_records_across_block_bounds():
+    import io
+
+    # Blocks end at every possible place of a member, its first bytes included.
+    members = [warc._member("resource", {"WARC-Record-ID": f"<{i}>"}, b"x" * i) for i in range(40)]
+    data = b"".join(members)
+    for block in (*range(3, 40), 97, 1000):
+        source, at, found = warc.ByteRange(io.BytesIO(data), len(data), block), 0, 0
+        while (at := source.find_magic(at, len(data))) >= 0:
+            record = warc._decode(source, at)
+            found, at = (found + 1, record[1]) if record else (found, at + 1)
+        assert found == len(members)
+
+
 def test_packing_keeps_every_id(documents, texts, nothing):
     from tokenizers import Tokenizer
 
