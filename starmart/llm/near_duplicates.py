@@ -74,13 +74,22 @@ def _nodes(size: int, percent: int, ranks: np.ndarray):
     return run
 
 
-def _whole_sets(size: int):
+def _alike(size: int, percent: int):
+    """Keep the pairs (a, b) of texts whose whole shingle sets are similar enough."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices_by_bytes(batches, "text", BATCH_BYTES):
-            shingles, offsets = shingle_sets(batch.column("text"), size)
-            nodes = [hashlib.md5(shingles[a:b]).digest() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-            sets = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(shingles.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.binary()), sets], ["node", "shingles"])
+        for batch in slices_by_bytes(batches, "text_a", BATCH_BYTES):
+            sides = []
+            for name in ("text_a", "text_b"):
+                # A text with many partners is cut into shingles once.
+                texts = batch.column(name).dictionary_encode()
+                shingles, offsets = shingle_sets(texts.dictionary, size)
+                sides.append([shingles[offsets[i] : offsets[i + 1]] for i in texts.indices.to_pylist()])
+            keep = []
+            for x, y in zip(*sides, strict=True):
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                keep.append(100 * common >= percent * (len(x) + len(y) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
@@ -94,29 +103,30 @@ def _fits(percent: int):
 
 
 class Comparison:
-    """The nodes that may have partners, their whole sets and the links found so far."""
+    """The nodes that may have partners, a text of each and the links found so far."""
 
-    def __init__(self, members: DataFrame, sets: DataFrame, percent: int):
-        self.members, self.sets, self.percent = members, sets, percent
+    def __init__(self, members: DataFrame, texts: DataFrame, size: int, percent: int):
+        self.members, self.texts, self.size, self.percent = members, texts, size, percent
         self.links = None
         self.connected = members.select("node", F.col("node").alias("component"))
 
     def verify(self, pairs: DataFrame) -> None:
         """Compare the whole sets of node pairs (a, b) and connect those alike enough.
 
-        Pairs connected already are left out.
+        Pairs connected already are left out. Texts are moved rather than their sets,
+        because hashes do not compress.
         """
         connected = self.connected
         left = connected.select(F.col("node").alias("a"), F.col("component").alias("ca"))
         right = connected.select(F.col("node").alias("b"), F.col("component").alias("cb"))
-        open_pairs = pairs.distinct().join(left, "a").join(right, "b").where("ca != cb").select("a", "b")
-        sets = self.sets
-        whole = open_pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a").join(
-            sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb")), "b"
+        open_pairs = stored(pairs.distinct().join(left, "a").join(right, "b").where("ca != cb").select("a", "b"), "pairs")
+        needed = open_pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        texts = self.texts.join(_broadcast_if_small(needed), "node", "left_semi")
+        whole = open_pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
+            texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
         )
-        common = F.size(F.array_intersect("sa", "sb"))
-        alike = 100 * common >= self.percent * (F.size("sa") + F.size("sb") - common)
-        found = stored(whole.where(alike).select("a", "b"), "similar")
+        found = whole.select("a", "b", "text_a", "text_b").mapInArrow(_alike(self.size, self.percent), "a binary, b binary")
+        found = stored(found, "similar")
         if found.isEmpty():
             return
         self.links = found if self.links is None else self.links.union(found)
@@ -201,7 +211,10 @@ def near_duplicates(
     rows = stored(rows.withColumn("group", F.xxhash64("n", "prefix")), "documents")
 
     filled = rows.where("n > 0")
-    nodes = filled.groupBy("node").agg(F.min(F.struct("id", "text_hash")).alias("first"), F.min("id").alias("first_id"), F.any_value("group").alias("group"))
+    different = filled.groupBy("node", "id", "text_hash").agg(F.count("*").alias("copies"), F.any_value("group").alias("group"))
+    nodes = different.groupBy("node").agg(
+        F.min(F.struct("id", "text_hash", "copies")).alias("first"), F.min("id").alias("first_id"), F.any_value("group").alias("group")
+    )
     nodes = stored(nodes, "nodes")
     groups = stored(filled.groupBy("group").agg(F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix")), "groups")
     listed = groups.select(F.posexplode("prefix").alias("place", "shingle"), "group", "n")
@@ -211,13 +224,14 @@ def near_duplicates(
     several = nodes.groupBy("group").agg(F.count("*").alias("members")).where("members > 1").select("group")
     members = stored(nodes.select("node", "group").join(lists.select("group").union(several).distinct(), "group"), "members")
 
-    # Whole sets are needed only for nodes that share a prefix shingle: one text of each.
-    wanted = nodes.join(members.select("node"), "node", "left_semi").select("first.*").withColumnRenamed("id", "first_id")
+    # Only nodes that share a prefix shingle are compared: one text of each is needed.
+    wanted = nodes.join(members.select("node"), "node", "left_semi").select("node", "first.*").withColumnRenamed("id", "first_id")
     wanted = _broadcast_if_small(stored(wanted, "wanted"))
-    texts = source.join(wanted, ["text_hash"]).where(F.col("id").eqNullSafe(F.col("first_id"))).select("text")
-    sets = stored(texts.mapInArrow(_whole_sets(size), "node binary, shingles array<long>").dropDuplicates(["node"]), "sets")
+    texts = source.join(wanted, "text_hash").where(F.col("id").eqNullSafe(F.col("first_id"))).select("node", "text", "copies")
+    # Rows that repeat an id with its text match more than once; all others need no shuffle.
+    texts = texts.where("copies = 1").union(texts.where("copies > 1").dropDuplicates(["node"])).drop("copies")
 
-    work = Comparison(members, sets, percent)
+    work = Comparison(members, stored(texts, "texts"), size, percent)
     long_lists, large_groups = _crowded(lists, work)
     work.verify(_pivot_pairs(long_lists, large_groups, work, percent))
     work.verify(_open_pairs(lists, work, percent))
