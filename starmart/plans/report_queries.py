@@ -21,8 +21,13 @@ DRILL_AREA = "HARBOR QUARTER"
 DRILL_FROM, DRILL_TO = dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1)
 
 
-def _view(spark: SparkSession, folder: str, extra=()) -> DataFrame:
-    return line_item_view(staging(spark, folder), extra=extra)
+PRICED = ("TRANSACTION_VALUE_AED", "ACTUAL_AREA_SQM")
+COUNTED = ("TRANSACTION_NUMBER",)
+
+
+def _view(spark: SparkSession, folder: str, columns=None, extra=()) -> DataFrame:
+    """The star view with only the ``columns`` that a report uses; all by default."""
+    return line_item_view(staging(spark, folder), extra=extra, columns=columns)
 
 
 def star_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,29 +37,31 @@ def star_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Headline measures per area."""
-    out = measures.headline_kpis(_view(spark, folder), ["AREA_NAME"])
+    out = measures.headline_kpis(_view(spark, folder, ("AREA_NAME", *COUNTED, *PRICED)), ["AREA_NAME"])
     return out.select("AREA_NAME", "total_value", "line_items", "transactions", "price_per_sqft")
 
 
 def total_value_by_member(spark: SparkSession, folder: str) -> DataFrame:
     """Total value and line items per property type and subtype."""
-    return measures.total_value_by(_view(spark, folder), ["PROPERTY_TYPE", "PROPERTY_SUBTYPE"])
+    by = ["PROPERTY_TYPE", "PROPERTY_SUBTYPE"]
+    return measures.total_value_by(_view(spark, folder, (*by, "TRANSACTION_VALUE_AED")), by)
 
 
 def avg_price_per_sqft(spark: SparkSession, folder: str) -> DataFrame:
     """Price per square foot by rooms type over eligible line items."""
-    return measures.avg_price_per_sqft_by(_view(spark, folder), ["ROOM_TYPE"])
+    return measures.avg_price_per_sqft_by(_view(spark, folder, ("ROOM_TYPE", *PRICED)), ["ROOM_TYPE"])
 
 
 def transaction_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Line items and distinct transactions per transaction group and year."""
-    view = _view(spark, folder).withColumn("year", F.year("TRANSACTION_DATE"))
+    view = _view(spark, folder, ("TRANSACTION_GROUP", "TRANSACTION_DATE", *COUNTED)).withColumn("year", F.year("TRANSACTION_DATE"))
     return measures.transaction_counts_by(view, ["TRANSACTION_GROUP", "year"])
 
 
 def slice_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Headline cards for residential off-plan and ready deals, 2023 to 2025."""
-    view = _view(spark, folder).withColumn("year", F.year("TRANSACTION_DATE"))
+    columns = ("USAGE_TYPE", "IS_OFFPLAN", "TRANSACTION_DATE", *COUNTED, *PRICED)
+    view = _view(spark, folder, columns).withColumn("year", F.year("TRANSACTION_DATE"))
     filters = {"USAGE_TYPE": SLICE_USAGE, "IS_OFFPLAN": SLICE_OFFPLAN, "year": SLICE_YEARS}
     out = measures.slice_kpis(view, filters, ["IS_OFFPLAN", "year"])
     return out.select("IS_OFFPLAN", "year", "total_value", "price_per_sqft", "line_items", "transactions")
@@ -69,7 +76,8 @@ def drill_through(spark: SparkSession, folder: str) -> DataFrame:
 
 def row_security(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows each principal may see through the area grants."""
-    rows = _view(spark, folder, extra=("SOURCE_ROW_HASH",))
+    columns = (*COUNTED, "TRANSACTION_DATE", "TRANSACTION_VALUE_AED", "AREA_NAME", "SOURCE_ROW_HASH")
+    rows = _view(spark, folder, columns)
     secured = measures.row_security(rows, access_grants(spark, folder))
     return secured.select(
         "principal", "TRANSACTION_NUMBER", "TRANSACTION_DATE", "TRANSACTION_VALUE_AED", "AREA_NAME", "SOURCE_ROW_HASH"
@@ -78,7 +86,7 @@ def row_security(spark: SparkSession, folder: str) -> DataFrame:
 
 def secured_area_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Per-principal totals under row security."""
-    return measures.secured_kpis(_view(spark, folder), access_grants(spark, folder))
+    return measures.secured_kpis(_view(spark, folder, ("AREA_NAME", *COUNTED, "TRANSACTION_VALUE_AED")), access_grants(spark, folder))
 
 
 def display_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,12 +97,12 @@ def display_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_area_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly line items, transactions and value per area."""
-    return measures.monthly_trend(_view(spark, folder), ["AREA_NAME"])
+    return measures.monthly_trend(_view(spark, folder, ("AREA_NAME", *COUNTED, "TRANSACTION_DATE", "TRANSACTION_VALUE_AED")), ["AREA_NAME"])
 
 
 def top_projects_by_value(spark: SparkSession, folder: str) -> DataFrame:
     """The ten projects with the highest total value, default member excluded."""
-    return measures.top_by_value(_view(spark, folder), "PROJECT_NAME", 10)
+    return measures.top_by_value(_view(spark, folder, ("PROJECT_NAME", "TRANSACTION_VALUE_AED")), "PROJECT_NAME", 10)
 
 
 def multi_line_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +113,7 @@ def multi_line_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate value quartiles per property type."""
-    view = _view(spark, folder)
+    view = _view(spark, folder, (DIM_PROPERTY_TYPE.attributes[0], "TRANSACTION_VALUE_AED"))
     return reports.approx_quartiles(view, DIM_PROPERTY_TYPE.attributes[0])
 
 
@@ -116,4 +124,4 @@ def kpi_measure_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_bands_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each area's eligible line items in fixed price-per-sqft bands."""
-    return measures.price_bands(_view(spark, folder), ["AREA_NAME"])
+    return measures.price_bands(_view(spark, folder, ("AREA_NAME", *PRICED)), ["AREA_NAME"])

@@ -8,7 +8,7 @@ only what is still missing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -228,21 +228,26 @@ def replay_batches(stg: DataFrame, wh: Warehouse, batch_col: str = "export_date"
     return out.withColumn("fact_rows", F.sum("fact_inserted").over(running).cast("bigint"))
 
 
-def line_item_view(stg: DataFrame, extra=(), measure_scale: int = 0) -> DataFrame:
+def line_item_view(stg: DataFrame, extra=(), measure_scale: int = 0, columns=None) -> DataFrame:
     """The star view of a build from ``stg``, computed without storing the star.
 
-    Line items are deduplicated and looked up in the dimensions exactly as the
-    fact build does. Within one build a found member's labels are the labels it was
-    matched on, so the view keeps each cleaned label where its dimension key was
-    found and NULL where it was not (orphans stay, with NULL labels), without
-    joining the dimensions a second time on their keys.
+    Within one build every member of the line items is in its dimension, so a lookup
+    fails only where one of the member's labels is NULL: such a row is an orphan and all
+    labels of that dimension are NULL. The view therefore needs no dimension at all.
+    It reads staging once, and ``columns`` (all by default) limits what the dedup
+    moves to the fingerprint and the columns a report uses.
     """
-    from starmart.operators.fact import dedup_by_fingerprint
-    from starmart.operators.lookups import lookup_all
     from starmart.operators.measures import VIEW_FACT_COLUMNS, VIEW_LABEL_ORDER
 
-    dims = {spec.table: build_dimension(stg, spec) for spec in DIMENSIONS}
-    keyed = lookup_all(dedup_by_fingerprint(project_line_items(stg, measure_scale)), dims, DIMENSIONS)
-    owner = {a: spec.key for spec in DIMENSIONS for a in spec.attributes}
-    labels = [F.when(F.col(owner[a]).isNotNull(), F.col(a)).alias(a) for a in VIEW_LABEL_ORDER]
-    return keyed.select(*VIEW_FACT_COLUMNS, *labels, *extra)
+    columns = list(columns or (*VIEW_FACT_COLUMNS, *VIEW_LABEL_ORDER))
+    member = {a: spec.attributes for spec in DIMENSIONS for a in spec.attributes}
+
+    def found(name: str) -> Column:
+        whole = F.lit(True)
+        for a in member.get(name, ()):
+            whole = whole & F.col(a).isNotNull()
+        return F.when(whole, F.col(name)).alias(name) if name in member else F.col(name)
+
+    wanted = list(dict.fromkeys([*columns, *extra]))
+    items = project_line_items(stg, measure_scale).select("SOURCE_ROW_HASH", *[found(c) for c in wanted if c != "SOURCE_ROW_HASH"])
+    return items.distinct().select(*wanted)

@@ -32,3 +32,12 @@ def test_fact_numbering_never_uses_one_partition_for_the_fact(spark, sf_small, c
     # the only unpartitioned window is over the bucket totals, which come from an aggregate
     single = [line for line in plan.split("\n") if "SinglePartition" in line]
     assert len(single) <= 1
+
+
+def test_area_report_scans_staging_once_and_moves_few_columns(spark, sf_small, capsys):
+    from starmart.plans.report_queries import dashboard_kpis
+
+    plan = plan_of(dashboard_kpis(spark, sf_small), capsys)
+    assert plan.count("ReadSchema") == 1 and "Join" not in plan
+    first = plan[plan.index("HashAggregate") :]
+    assert "PROPERTY_TYPE" not in first and "PROJECT_NAME" not in first

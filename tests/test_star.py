@@ -111,6 +111,20 @@ def test_replay_matches_sequential_refreshes(spark, workdir):
     assert a == b
 
 
+def test_view_of_staging_equals_view_of_the_stored_star(spark, workdir):
+    from starmart.operators.measures import star_view
+
+    # An orphan property type: one label is NULL, so both must be.
+    stg = staging_df(spark, [*sample_rows(), staging_row(transaction_number="TX6", prop_type_en=None)])
+    wh = Warehouse(spark, workdir)
+    star.build_star(stg, wh)
+    stored = star_view(wh.fact(), wh.dimensions())
+    computed = star.line_item_view(stg)
+    assert computed.columns == stored.columns
+    assert sorted(map(str, computed.collect())) == sorted(map(str, stored.collect()))
+    assert computed.filter("TRANSACTION_NUMBER = 'TX6'").first()["PROPERTY_SUBTYPE"] is None
+
+
 def gate(wh):
     return {r["check"]: (r["observed"], r["passed"]) for r in star.validate_star(wh).collect()}
 
