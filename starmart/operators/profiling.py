@@ -62,13 +62,18 @@ def null_counts(df: DataFrame, columns) -> DataFrame:
     return agg.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def null_summary(df: DataFrame, columns=None) -> DataFrame:
+def null_summary(df: DataFrame, columns=None, na_values=()) -> DataFrame:
     """NULL count and percentage per column that has NULLs, plus a TOTAL row.
 
-    Only true NULLs count. An empty table gives just the TOTAL row with 0.
+    Only true NULLs count, and texts that equal one of ``na_values`` exactly. An empty table gives just the TOTAL row with 0.
     """
     columns = list(columns or df.columns)
-    agg = df.agg(F.count(F.lit(1)).alias("_total"), *[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+
+    def missing(c: str) -> Column:
+        absent = F.col(c).isNull()
+        return absent | F.col(c).cast("string").isin(*na_values) if na_values else absent
+
+    agg = df.agg(F.count(F.lit(1)).alias("_total"), *[F.count_if(missing(c)).alias(c) for c in columns])
     per_col = agg.select(
         F.explode(
             F.array(

@@ -134,3 +134,13 @@ def test_measure_catalog_matches_plain_python(spark, sf_small):
                 assert abs(float(actual) - value) <= 1e-9 * max(1.0, abs(value)), (area, name, actual, value)
             else:
                 assert actual == value, (area, name, actual, value)
+
+
+def test_null_summary_counts_given_tokens_as_missing(spark):
+    from starmart.operators.profiling import null_summary
+
+    rows = spark.createDataFrame([("NA", 1), (None, 2), ("na", None), ("x", 4)], "rooms string, n int")
+    plain = {r["column_name"]: r["null_count"] for r in null_summary(rows).collect()}
+    tokens = {r["column_name"]: (r["null_count"], r["null_pct"]) for r in null_summary(rows, na_values=("NA",)).collect()}
+    assert plain == {"rooms": 1, "n": 1, "TOTAL": 2}
+    assert tokens == {"rooms": (2, 50.0), "n": (1, 25.0), "TOTAL": (3, None)}
