@@ -1,9 +1,13 @@
 """Score documents by masked pseudo-likelihood under a small bidirectional network.
 
-Every word is predicted from the two words on either side of it, and the logarithms of
+Texts are spelled in the pieces of a public byte-level vocabulary, which covers any text.
+Every piece is predicted from the two pieces on either side of it, and the logarithms of
 the probabilities are summed over the whole text. The network has one hidden layer over
-the neighbours' embeddings. Spark tasks train it on windows drawn from all documents, each
-task on its own part, and their weights are averaged after every round.
+the neighbours' embeddings and predicts in two steps: first a class of pieces that are
+about equally frequent, then the piece within its class.
+
+The network starts from the pieces' frequencies. Spark tasks then train it, each task on its own part, and their weights are averaged after every
+round. Training takes one chunk of pieces in 32.
 """
 
 from __future__ import annotations
@@ -17,172 +21,314 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import slices_by_bytes, stored
-from starmart.llm.shingles import word_hashes
+from starmart.llm.packing import fast_encoder
+from starmart.llm.shingles import span_hashes, word_places
 
-#: Words with an output of their own; all others share the remaining ones by hash.
-FREQUENT = 384
-VOCABULARY = 512
 HIDDEN = 16
+CLASSES = 48
+#: Pieces on either side that a piece is predicted from.
+REACH = 2
 NEIGHBOURS = (-2, -1, 1, 2)
-#: One window in so many, drawn evenly from every document, is used for training.
+#: One chunk in so many is used for training.
 ONE_IN = 32
 ROUNDS = 3
 STEP = 0.1
-BATCH_BYTES = 8 << 20
-CHUNK = 1024
+BATCH_BYTES = 2 << 20
+#: Pieces in a training step, and in a step of scoring.
+CHUNK = 8192
+#: Rows whose chances are worked out together; their logits fit a core's cache.
+ROWS = 512
+#: Slices of the weights that are averaged apart from each other.
+SLICES = 256
+
+
+class Speller:
+    """Spells the words of texts in a vocabulary's pieces."""
+
+    def __init__(self, tokenizer: str):
+        self.encode = fast_encoder(tokenizer).fast.encode_ordinary
+        self.size = fast_encoder(tokenizer).exact.get_vocab_size()
+        (self.line_break,) = self.encode("\n")
+
+    def spell(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Piece ids of all texts, each text's offsets among them, and its number of words.
+
+        Every distinct word is spelled once, with a space before it.
+        """
+        data, begins, ends, offsets = word_places(texts)
+        _, first, which = np.unique(span_hashes(data, begins, ends), return_index=True, return_inverse=True)
+        raw = data.tobytes()
+        words = [raw[a:b].decode() for a, b in zip(begins[first].tolist(), ends[first].tolist(), strict=True)]
+        ids = np.array(self.encode("".join(f" {w}\n" for w in words)), np.int32)
+        breaks = np.flatnonzero(ids == self.line_break)
+        if len(breaks) == len(words):
+            sizes = np.diff(breaks, prepend=-1) - 1
+            ids = ids[ids != self.line_break]
+        else:  # a word ends in white space beyond ASCII, which joins the line break
+            spelled = [self.encode(f" {w}") for w in words]
+            sizes = np.array([len(s) for s in spelled], np.int64)
+            ids = np.array([i for s in spelled for i in s], np.int32)
+        starts, n = np.cumsum(sizes) - sizes, sizes[which]
+        edges = np.concatenate(([0], np.cumsum(n)))
+        places = np.repeat(starts[which] - edges[:-1], n) + np.arange(edges[-1])
+        return ids[places], edges[offsets], np.diff(offsets)
+
+
+def class_bounds(counts: np.ndarray) -> np.ndarray:
+    """Where classes begin and end among pieces by falling frequency.
+
+    Classes hold equal shares of the counts' square roots, so frequent pieces have small ones.
+    """
+    share = np.cumsum(np.sqrt(counts + 1.0))
+    bounds = np.searchsorted(share, share[-1] * np.arange(1, CLASSES) / CLASSES) + 1
+    return np.unique(np.concatenate(([0], np.minimum(bounds, len(counts)), [len(counts)])))
 
 
 @dataclass
 class Network:
-    """Weights: per neighbour place and word, and from the hidden layer to the words."""
-
-    embeddings: np.ndarray  # place, word (the last stands for the text's edge), hidden
-    output: np.ndarray  # hidden, word
+    """Weights; pieces are numbered by falling frequency, and the last embedding stands for a text's edge."""
+
+    bounds: np.ndarray  # of the classes among the pieces
+    embeddings: np.ndarray  # piece, hidden
+    places: np.ndarray  # neighbour's place, hidden
+    classes: np.ndarray  # class, hidden
+    class_bias: np.ndarray
+    output: np.ndarray  # piece, hidden
     bias: np.ndarray
 
     @classmethod
-    def fresh(cls, seed: int = 0) -> Network:
-        rng = np.random.default_rng(seed)
+    def fresh(cls, counts: np.ndarray, seed: int = 0) -> Network:
+        """Predicts every piece by its frequency alone; ``counts`` fall."""
+        rng, bounds = np.random.default_rng(seed), class_bounds(counts)
+        total = np.add.reduceat(counts + 1.0, bounds[:-1])
         return cls(
-            rng.normal(0, 0.3, (len(NEIGHBOURS), VOCABULARY + 1, HIDDEN)).astype(np.float32),
-            rng.normal(0, 0.3, (HIDDEN, VOCABULARY)).astype(np.float32),
-            np.zeros(VOCABULARY, np.float32),
+            bounds,
+            rng.normal(0, 0.3, (len(counts) + 1, HIDDEN)).astype(np.float32),
+            rng.normal(1, 0.3, (len(NEIGHBOURS), HIDDEN)).astype(np.float32),
+            np.zeros((len(total), HIDDEN), np.float32),
+            np.log(total / total.sum()).astype(np.float32),
+            np.zeros((len(counts), HIDDEN), np.float32),
+            np.log((counts + 1.0) / np.repeat(total, np.diff(bounds))).astype(np.float32),
         )
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([self.embeddings.ravel(), self.output.ravel(), self.bias])
+    def weights(self) -> list[np.ndarray]:
+        return [self.embeddings, self.places, self.classes, self.class_bias, self.output, self.bias]
 
-    @classmethod
-    def from_flat(cls, values: np.ndarray) -> Network:
-        a = len(NEIGHBOURS) * (VOCABULARY + 1) * HIDDEN
-        b = a + HIDDEN * VOCABULARY
-        values = values.astype(np.float32)
-        return cls(values[:a].reshape(len(NEIGHBOURS), VOCABULARY + 1, HIDDEN), values[a:b].reshape(HIDDEN, VOCABULARY), values[b:].copy())
-
-    def hidden(self, around: np.ndarray) -> np.ndarray:
-        return np.tanh(sum(e.take(around[:, k], 0) for k, e in enumerate(self.embeddings)))
-
-    def log_chances(self, words: np.ndarray, around: np.ndarray) -> np.ndarray:
-        """Log-probability of each word given those around it."""
-        out = np.empty(len(words), np.float64)
-        for i in range(0, len(words), CHUNK):
-            part = words[i : i + CHUNK]
-            logits = self.hidden(around[i : i + CHUNK]) @ self.output + self.bias
-            chosen = logits[np.arange(len(part)), part]
-            # Hidden values are within 1, so logits stay small enough to exponentiate.
-            out[i : i + CHUNK] = chosen - np.log(np.exp(logits, out=logits).sum(1))
+    def flat(self) -> np.ndarray:
+        return np.concatenate([w.ravel() for w in self.weights()])
+
+    def with_flat(self, values: np.ndarray) -> Network:
+        """A network of the same shape with other weights."""
+        edges = np.cumsum([w.size for w in self.weights()])[:-1]
+        parts = np.split(values.astype(np.float32), edges)
+        return Network(self.bounds, *(p.reshape(w.shape).copy() for p, w in zip(parts, self.weights(), strict=True)))
+
+    def by_class(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int, int, int]]]:
+        """An order that groups pieces by class, their classes in it, and (begin, end, first piece, last) of the groups."""
+        of_piece = np.repeat(np.arange(len(self.bounds) - 1, dtype=np.uint8), np.diff(self.bounds)).take(pieces)
+        order = np.argsort(of_piece, kind="stable")
+        ends = np.cumsum(np.bincount(of_piece, minlength=len(self.bounds) - 1)).tolist()
+        bounds = self.bounds.tolist()
+        groups = zip([0, *ends[:-1]], ends, bounds[:-1], bounds[1:], strict=True)
+        return order, of_piece.take(order), [g for g in groups if g[0] < g[1] and g[3] - g[2] > 1]
+
+    def hidden(self, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Embeddings of a stream, and the hidden layer of all its pieces but ``REACH`` at either end."""
+        near, n = self.embeddings.take(stream, 0), len(stream) - 2 * REACH
+        total = np.zeros((n, HIDDEN), np.float32)
+        for place, shift in zip(self.places, NEIGHBOURS, strict=True):
+            total += near[REACH + shift : REACH + shift + n] * place
+        return near, np.tanh(total, out=total)
+
+    def log_chances(self, stream: np.ndarray) -> np.ndarray:
+        """Log-probability of each piece of a stream given those around it; 0 at edges.
+
+        The ``REACH`` pieces at either end of the stream only serve as neighbours.
+        """
+        out = np.zeros(max(0, len(stream) - 2 * REACH))
+        for i in range(0, len(out), CHUNK):
+            part = stream[i : i + CHUNK + 2 * REACH]
+            at = np.flatnonzero(part[REACH:-REACH] < len(self.bias))
+            order, classes, groups = self.by_class(part[REACH:-REACH].take(at))
+            at = at.take(order)
+            pieces, hidden = part[REACH:-REACH].take(at), self.hidden(part)[1].take(at, 0)
+            logs = log_choice(hidden, classes, self.classes, self.class_bias)
+            for begin, end, first, last in groups:
+                logs[begin:end] += log_choice(hidden[begin:end], pieces[begin:end] - first, self.output[first:last], self.bias[first:last])
+            out[i + at] = logs
         return out
 
-    def train(self, words: np.ndarray, around: np.ndarray, rng: np.random.Generator) -> None:
-        """One pass of stochastic gradient steps, each scaled by past gradients' size."""
-        past = [np.full_like(w, 1e-2) for w in (self.embeddings, self.output, self.bias)]
-        order = rng.permutation(len(words))
-        for i in range(0, len(order), CHUNK // 4):
-            pick = order[i : i + CHUNK // 4]
-            near, hidden = around[pick], self.hidden(around[pick])
-            error = np.exp(hidden @ self.output + self.bias)
-            error /= error.sum(1, keepdims=True)
-            error[np.arange(len(pick)), words[pick]] -= 1
-            error /= len(pick)
-            inner = (error @ self.output.T) * (1 - hidden**2)
-            embeddings = np.zeros_like(self.embeddings)
-            for k in range(len(NEIGHBOURS)):
-                np.add.at(embeddings[k], near[:, k], inner)
-            slopes = (embeddings, hidden.T @ error, error.sum(0))
-            for weights, slope, size in zip((self.embeddings, self.output, self.bias), slopes, past, strict=True):
-                size += slope**2
-                weights -= STEP * slope / np.sqrt(size)
-        np.clip(self.output, -4, 4, out=self.output)
-
-
-def word_numbers(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Numbers of words by hash; ``frequent`` ascends."""
-    other = FREQUENT + (hashes % np.uint64(VOCABULARY - FREQUENT)).astype(np.int64)
-    if not len(frequent):
-        return other
-    at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
-    return np.where(frequent[at] == hashes, at, other)
-
-
-def windows(numbers: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The words around each word; places beyond its text's edge hold the edge's number."""
-    n = len(numbers)
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    around = np.full((n, len(NEIGHBOURS)), VOCABULARY)
-    for k, shift in enumerate(NEIGHBOURS):
-        a, b = max(0, -shift), n - max(0, shift)
-        if a < b:
-            there = text[a:b] == text[a + shift : b + shift]
-            around[a:b, k] = np.where(there, numbers[a + shift : b + shift], VOCABULARY)
-    return around
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices_by_bytes(batches, "text", BATCH_BYTES):
-        words, counts = np.unique(word_hashes(batch.column("text"))[0], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
-
-
-def _draw_windows(frequent: np.ndarray):
+
+def log_choice(hidden: np.ndarray, right: np.ndarray, output: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Log-probability of the right one among some choices, for each row of the hidden layer."""
+    logs, ones = np.empty(len(hidden), np.float32), np.ones(len(bias), np.float32)
+    for a in range(0, len(hidden), ROWS):
+        logits = hidden[a : a + ROWS] @ output.T
+        logits += bias
+        chosen = logits.ravel().take(np.arange(len(logits)) * len(bias) + right[a : a + ROWS])
+        # Hidden values are within 1, so logits stay small enough to exponentiate.
+        logs[a : a + ROWS] = chosen - np.log(np.exp(logits, out=logits) @ ones)
+    return logs
+
+
+class Trainer:
+    """Stochastic gradient steps, each scaled by past gradients' size."""
+
+    def __init__(self, network: Network):
+        self.network = network
+        self.past = {id(w): np.ones_like(w) for w in network.weights()}
+
+    def _move(self, weights: np.ndarray, slope: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
+        size = self.past[id(weights)][rows] + slope**2
+        self.past[id(weights)][rows] = size
+        weights[rows] = np.clip(weights[rows] - STEP * slope / np.sqrt(size), -20 if weights.ndim == 1 else -4, 4)
+
+    def _predict(self, hidden: np.ndarray, right: np.ndarray, output: np.ndarray, bias: np.ndarray, among: slice) -> np.ndarray:
+        """Move the weights of the choices ``among`` towards the right ones; returns the hidden layer's slopes."""
+        weights, base = output[among], bias[among]
+        back, slope, base_slope = np.empty_like(hidden), np.zeros_like(weights), np.zeros_like(base)
+        for a in range(0, len(hidden), ROWS):
+            part = hidden[a : a + ROWS]
+            error = part @ weights.T
+            error += base
+            np.exp(error, out=error)
+            error *= 1 / (error @ np.ones(len(base), np.float32))[:, None]
+            error.ravel()[np.arange(len(part)) * len(base) + right[a : a + ROWS]] -= 1
+            back[a : a + ROWS] = error @ weights
+            slope += error.T @ part
+            base_slope += np.ones(len(part), np.float32) @ error
+        self._move(output, slope, among)
+        self._move(bias, base_slope, among)
+        return back
+
+    def step(self, stream: np.ndarray) -> None:
+        """Learn to predict all pieces of a stream but ``REACH`` at either end."""
+        net, n = self.network, len(stream) - 2 * REACH
+        at = np.flatnonzero(stream[REACH:-REACH] < len(net.bias))
+        if not len(at):
+            return
+        order, classes, groups = net.by_class(stream[REACH:-REACH].take(at))
+        at = at.take(order)
+        near, hidden = net.hidden(stream)
+        pieces, hidden = stream[REACH:-REACH].take(at), hidden.take(at, 0)
+        back = self._predict(hidden, classes, net.classes, net.class_bias, slice(None))
+        for begin, end, first, last in groups:
+            back[begin:end] += self._predict(hidden[begin:end], pieces[begin:end] - first, net.output, net.bias, slice(first, last))
+        inner = np.zeros((n, HIDDEN), np.float32)
+        inner[at] = back * (1 - hidden**2)
+        slope, places = np.zeros_like(near), np.empty_like(net.places)
+        for k, shift in enumerate(NEIGHBOURS):
+            there = slice(REACH + shift, REACH + shift + n)
+            slope[there] += inner * net.places[k]
+            places[k] = np.einsum("ij,ij->j", inner, near[there])
+        order = np.argsort(stream, kind="stable")
+        ids = stream.take(order)
+        starts = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
+        self._move(net.embeddings, np.add.reduceat(slope.take(order, 0), starts, axis=0), ids.take(starts))
+        self._move(net.places, places)
+
+
+def with_edges(ids: np.ndarray, offsets: np.ndarray, edge: int) -> np.ndarray:
+    """Texts' ids as one stream with ``REACH`` edges before, between and after them."""
+    text = np.repeat(np.arange(1, len(offsets)), np.diff(offsets))
+    stream = np.full(len(ids) + REACH * len(offsets), edge, ids.dtype)
+    stream[np.arange(len(ids)) + REACH * text] = ids
+    return stream
+
+
+def _spell(tokenizer: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        speller = Speller(tokenizer)
         for batch in slices_by_bytes(batches, "text", BATCH_BYTES):
-            hashes, offsets = word_hashes(batch.column("text"))
-            numbers = word_numbers(hashes, frequent)
-            drawn = np.random.default_rng(len(numbers)).random(len(numbers)) * ONE_IN < 1
-            rows = np.column_stack((numbers, windows(numbers, offsets)))[drawn].astype(np.uint16)
-            yield pa.RecordBatch.from_arrays([pa.array([rows.tobytes()], pa.binary())], ["windows"])
+            ids, offsets, _ = speller.spell(batch.column("text"))
+            stream = with_edges(ids, offsets, speller.size).astype("<u4")
+            yield pa.RecordBatch.from_arrays([pa.array([stream.tobytes()], pa.binary())], ["stream"])
+
+    return run
+
+
+def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for blob in batch.column("stream"):
+            yield np.frombuffer(blob.as_buffer(), "<u4")
+
+
+def _count_pieces(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size + 1, np.int64)
+        for stream in _streams(batches):
+            counts += np.bincount(stream, minlength=size + 1)
+        seen = np.flatnonzero(counts[:size])
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["piece", "n"])
 
     return run
 
 
-def _train_part(weights: np.ndarray, turn: int):
+def _train_part(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, seen = Network.from_flat(weights), 0
-        for batch in batches:
-            for blob in batch.column("windows"):
-                rows = np.frombuffer(blob.as_buffer(), np.uint16).reshape(-1, 1 + len(NEIGHBOURS)).astype(np.int64)
-                if len(rows):
-                    network.train(rows[:, 0], rows[:, 1:], np.random.default_rng(turn))
-                    seen += len(rows)
+        scorer, seen, chunk = shared.value, 0, 0
+        trainer = Trainer(scorer.network.with_flat(scorer.network.flat()))
+        for stream in _streams(batches):
+            stream = scorer.numbers[stream]
+            for i in range(0, len(stream) - 2 * REACH, CHUNK):
+                if chunk % ONE_IN == 0:
+                    part = stream[i : i + CHUNK + 2 * REACH]
+                    trainer.step(part)
+                    seen += len(part) - 2 * REACH
+                chunk += 1
         if seen:
-            values = network.flat().astype(np.float64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(values))), pa.array(values * seen), pa.array(np.full(len(values), seen))], ["i", "total", "seen"]
-            )
+            parts = np.array_split(trainer.network.flat(), SLICES)
+            blobs = pa.array([p.tobytes() for p in parts], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(range(SLICES)), blobs, pa.array([seen] * SLICES)], ["slice", "weights", "seen"])
 
     return run
 
 
+def _average(rows: pa.Table) -> pa.Table:
+    total, seen = 0.0, rows["seen"].to_numpy()
+    for blob, n in zip(rows["weights"], seen, strict=True):
+        total = total + np.frombuffer(blob.as_buffer(), np.float32) * (n / seen.sum())
+    return pa.table({"slice": rows["slice"][:1], "weights": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+
 @dataclass
 class LanguageScorer:
-    frequent: np.ndarray
+    tokenizer: str
+    numbers: np.ndarray  # of each piece id by falling frequency, then the edge's
     network: Network
 
 
-def learn_scorer(documents: DataFrame, text: str = "text") -> LanguageScorer:
-    """Count all documents' words, draw windows from each of them and train on these.
+def learn_scorer(documents: DataFrame, tokenizer: str, text: str = "text") -> LanguageScorer:
+    """Count the pieces of all documents and train on a sample of them.
 
-    Without any words the network stays as it started. What comes to the driver is the
-    list of frequent words and the network's weights, whatever the input's size.
+    ``tokenizer`` is a byte-level BPE file that all executors can read. Without any words
+    all pieces stay equally likely. What comes to the driver is the pieces' counts and the
+    network's weights, whatever the input's size.
     """
+    context, size = documents.sparkSession.sparkContext, Speller(tokenizer).size
     source = documents.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
-    counts = source.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    frequent = np.sort(np.array([r["word"] for r in top], np.int64).view(np.uint64))
-    drawn = stored(source.mapInArrow(_draw_windows(frequent), "windows binary"), "windows")
-    weights = Network.fresh().flat()
-    for turn in range(ROUNDS):
-        trained = drawn.mapInArrow(_train_part(weights, turn), "i long, total double, seen long")
-        mean = trained.groupBy("i").agg((F.sum("total") / F.sum("seen")).alias("value")).toArrow()
+    streams = stored(source.mapInArrow(_spell(tokenizer), "stream binary"), "pieces")
+    found = streams.mapInArrow(_count_pieces(size), "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(size, np.int64)
+    counts[found["piece"].to_numpy()] = found["n"].to_numpy()
+    order = np.argsort(-counts, kind="stable")
+    # The smallest type that holds them: numbers of 16 bits are sorted in linear time.
+    numbers = np.empty(size + 1, np.min_scalar_type(size))
+    numbers[order], numbers[size] = np.arange(size), size
+    scorer = LanguageScorer(tokenizer, numbers, Network.fresh(counts[order]))
+    for _ in range(ROUNDS):
+        trained = streams.mapInArrow(_train_part(context.broadcast(scorer)), "slice long, weights binary, seen long")
+        mean = trained.groupBy("slice").applyInArrow(_average, "slice long, weights binary").toArrow().sort_by("slice")
         if mean.num_rows:
-            weights[mean["i"].to_numpy()] = mean["value"].to_numpy()
-    return LanguageScorer(frequent, Network.from_flat(weights))
+            weights = np.frombuffer(b"".join(mean["weights"].to_pylist()), np.float32)
+            scorer = LanguageScorer(tokenizer, numbers, scorer.network.with_flat(weights))
+    return scorer
 
 
 def score_documents(documents: DataFrame, scorer: LanguageScorer, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its id, ``n_words``, ``log_likelihood`` and its mean per word.
 
-    The sum runs over every word of the whole text. NULL and empty texts have no words, a
+    The sum runs over every piece of the whole text. NULL and empty texts have no words, a
     sum of 0 and a NULL mean; repeated rows score alike; an empty table gives no rows.
     """
     source = documents.select(F.col(id_column), F.coalesce(F.col(text), F.lit("")).alias("__text"))
@@ -190,13 +336,14 @@ def score_documents(documents: DataFrame, scorer: LanguageScorer, id_column: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
+        speller = Speller(known.tokenizer)
         for batch in slices_by_bytes(batches, "__text", BATCH_BYTES):
-            hashes, offsets = word_hashes(batch.column("__text"))
-            numbers = word_numbers(hashes, known.frequent)
-            logs = known.network.log_chances(numbers, windows(numbers, offsets))
+            ids, offsets, n_words = speller.spell(batch.column("__text"))
+            logs = known.network.log_chances(known.numbers[with_edges(ids, offsets, speller.size)])
             sums = np.concatenate(([0.0], np.cumsum(logs)))
-            total = sums[offsets[1:]] - sums[offsets[:-1]]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(offsets)), pa.array(total)], [id_column, "n_words", "log_likelihood"])
+            edges = offsets + REACH * np.arange(len(offsets))
+            total = sums[edges[1:] - REACH] - sums[edges[:-1]]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_words), pa.array(total)], [id_column, "n_words", "log_likelihood"])
 
     id_type = source.schema[0].dataType.simpleString()
     scores = source.mapInArrow(run, f"`{id_column}` {id_type}, n_words long, log_likelihood double")

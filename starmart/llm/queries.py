@@ -106,7 +106,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How predictable each document's words are from their neighbours."""
     documents = _table(spark, folder, "documents")
-    return pseudo_likelihood.score_documents(documents, pseudo_likelihood.learn_scorer(documents))
+    scorer = pseudo_likelihood.learn_scorer(documents, _tokenizer("byte_bpe_50k.json"))
+    return pseudo_likelihood.score_documents(documents, scorer)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

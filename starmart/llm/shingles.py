@@ -29,14 +29,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word of ``texts`` in order, and each text's offsets among them.
+def word_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes of ``texts``, where each word begins and ends, and each text's offsets among the words.
 
-    Words are runs without ASCII white space; A to Z count as a to z. NULL has no words.
+    Words are runs without ASCII white space; A to Z become a to z. NULL has no words.
     """
     data, offsets = value_bytes(texts)
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        return data, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int64)
     data = data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
     solid = (data != 32) & ((data < 9) | (data > 13))
     begins, ends = solid.copy(), solid.copy()
@@ -47,12 +47,25 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     begins[inner] = solid[inner]
     ends[inner - 1] = solid[inner - 1]
     begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    return data, begins, ends, np.searchsorted(begins, offsets)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word of ``texts`` in order, and each text's offsets among them."""
+    data, begins, ends, offsets = word_places(texts)
+    return span_hashes(data, begins, ends), offsets
+
+
+def span_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes in each span of ``data``."""
+    if not len(data):
+        return np.zeros(0, np.uint64)
     # Polynomial hashes by prefix sums, moved back to the word's start.
     up, down = _power_tables(len(data))
     sums = np.empty(len(data) + 1, np.uint64)
     sums[0] = 0
     np.cumsum((mix_byte[data]) * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[begins]) * down[begins]), np.searchsorted(begins, offsets)
+    return mix((sums[ends] - sums[begins]) * down[begins])
 
 
 #: A 64-bit value for each byte.

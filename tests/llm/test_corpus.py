@@ -193,13 +193,31 @@ def test_languages_of_held_out_texts(spark):
 
 
 def test_language_scores(documents, texts, nothing):
-    scorer = pseudo_likelihood.learn_scorer(documents)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    scorer = pseudo_likelihood.learn_scorer(documents, path)
     got = {r["doc_id"]: r for r in pseudo_likelihood.score_documents(documents, scorer).collect()}
     assert len(got) == len(texts) and got[0]["mean_log_likelihood"] is None and got[0]["log_likelihood"] == 0
+    assert [got[i]["n_words"] for i in range(len(texts))] == [len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for t in texts]
     assert got[5]["log_likelihood"] == pytest.approx(got[6]["log_likelihood"])
-    one = scorer.network.log_chances(np.arange(512), np.full((512, 4), 3))
-    assert np.exp(one).sum() == pytest.approx(1, abs=1e-4)
-    assert pseudo_likelihood.score_documents(nothing, pseudo_likelihood.learn_scorer(nothing)).collect() == []
+    # Every piece of the vocabulary in turn, between the same neighbours.
+    size = len(scorer.network.bias)
+    stream = np.full((size, 5), 3)
+    stream[:, 2] = np.arange(size)
+    one = scorer.network.log_chances(stream.ravel())[::5]
+    assert len(one) == size > 50_000 and np.exp(one).sum() == pytest.approx(1, abs=1e-3)
+    assert pseudo_likelihood.score_documents(nothing, pseudo_likelihood.learn_scorer(nothing, path)).collect() == []
+
+
+def test_rare_words_score_above_gibberish(spark):
+    # Made-up words of common syllables, most of them rare, and made-up gibberish.
+    rng = random.Random(5)
+    words = ["".join(rng.choices(["lan", "ter", "mor", "ing", "sal", "ven", "dor", "el"], k=3)) for _ in range(500)]
+    rows = [(i, " ".join(rng.choices(words[:450], k=40) + words[450:][i % 50 : i % 50 + 1])) for i in range(200)]
+    scorer = pseudo_likelihood.learn_scorer(spark.createDataFrame(rows, "doc_id long, text string"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    gibberish = ["".join(rng.choices("bcdfghjkqvwxz", k=len(w))) for w in words[450:]]
+    single = spark.createDataFrame(list(enumerate(words[450:] + gibberish)), "doc_id long, text string")
+    got = {r["doc_id"]: r["log_likelihood"] for r in pseudo_likelihood.score_documents(single, scorer).collect()}
+    assert min(got[i] for i in range(50)) > max(got[i] for i in range(50, 100))
 
 
 def test_addresses(spark):
