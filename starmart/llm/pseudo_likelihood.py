@@ -6,8 +6,9 @@ the probabilities are summed over the whole text. The network has one hidden lay
 the neighbours' embeddings and predicts in two steps: first a class of pieces that are
 about equally frequent, then the piece within its class.
 
-The network starts from the pieces' frequencies. Spark tasks then train it, each task on its own part, and their weights are averaged after every
-round. Training takes one chunk of pieces in 32.
+The network starts from the pieces' frequencies. Spark tasks then train it on every piece
+of all documents, each task on its own part, and their weights are averaged after every
+round.
 """
 
 from __future__ import annotations
@@ -29,8 +30,7 @@ CLASSES = 48
 #: Pieces on either side that a piece is predicted from.
 REACH = 2
 NEIGHBOURS = (-2, -1, 1, 2)
-#: One chunk in so many is used for training.
-ONE_IN = 32
+#: Times that the tasks' weights are averaged; each round trains on its share of all texts.
 ROUNDS = 3
 STEP = 0.1
 BATCH_BYTES = 2 << 20
@@ -264,14 +264,16 @@ def _count_pieces(size: int):
     return run
 
 
-def _train_part(shared):
+def _train_part(shared, turn: int):
+    """Train on every ``ROUNDS``-th chunk, from the ``turn``-th on; all rounds together take each piece once."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer, seen, chunk = shared.value, 0, 0
         trainer = Trainer(scorer.network.with_flat(scorer.network.flat()))
         for stream in _streams(batches):
             stream = scorer.numbers[stream]
             for i in range(0, len(stream) - 2 * REACH, CHUNK):
-                if chunk % ONE_IN == 0:
+                if chunk % ROUNDS == turn:
                     part = stream[i : i + CHUNK + 2 * REACH]
                     trainer.step(part)
                     seen += len(part) - 2 * REACH
@@ -299,7 +301,7 @@ class LanguageScorer:
 
 
 def learn_scorer(documents: DataFrame, tokenizer: str, text: str = "text") -> LanguageScorer:
-    """Count the pieces of all documents and train on a sample of them.
+    """Count the pieces of all documents and train on each of them.
 
     ``tokenizer`` is a byte-level BPE file that all executors can read. Without any words
     all pieces stay equally likely. What comes to the driver is the pieces' counts and the
@@ -316,8 +318,8 @@ def learn_scorer(documents: DataFrame, tokenizer: str, text: str = "text") -> La
     numbers = np.empty(size + 1, np.min_scalar_type(size))
     numbers[order], numbers[size] = np.arange(size), size
     scorer = LanguageScorer(tokenizer, numbers, Network.fresh(counts[order]))
-    for _ in range(ROUNDS):
-        trained = streams.mapInArrow(_train_part(context.broadcast(scorer)), "slice long, weights binary, seen long")
+    for turn in range(ROUNDS):
+        trained = streams.mapInArrow(_train_part(context.broadcast(scorer), turn), "slice long, weights binary, seen long")
         mean = trained.groupBy("slice").applyInArrow(_average, "slice long, weights binary").toArrow().sort_by("slice")
         if mean.num_rows:
             weights = np.frombuffer(b"".join(mean["weights"].to_pylist()), np.float32)

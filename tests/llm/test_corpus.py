@@ -7,8 +7,10 @@ import os
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -220,6 +222,19 @@ def test_rare_words_score_above_gibberish(spark):
     assert min(got[i] for i in range(50)) > max(got[i] for i in range(50, 100))
 
 
+def test_scorer_trains_on_every_piece_once(texts, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "CHUNK", 64)
+    path, taken = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), []
+    monkeypatch.setattr(pseudo_likelihood.Trainer, "step", lambda self, stream: taken.extend(stream[2:-2].tolist()))
+    spelled = list(pseudo_likelihood._spell(path)(iter([pa.RecordBatch.from_pydict({"text": [t or "" for t in texts]})])))
+    size = pseudo_likelihood.Speller(path).size
+    scorer = pseudo_likelihood.LanguageScorer(path, np.arange(size + 1), pseudo_likelihood.Network.fresh(np.zeros(size)))
+    for turn in range(pseudo_likelihood.ROUNDS):
+        list(pseudo_likelihood._train_part(SimpleNamespace(value=scorer), turn)(iter(spelled)))
+    (stream,) = pseudo_likelihood._streams(iter(spelled))
+    assert sorted(taken) == sorted(stream[2:-2].tolist())
+
+
 def test_addresses(spark):
     rows = ["http://News.Example.org/a/b?q=1", "https://org/", "x://freepoker.net", "y://dailynews.net/x#y", None, "no scheme", "http://a.org.com/fr/1"]
     pages = spark.createDataFrame(list(enumerate(rows)), "page_id int, url string")
