@@ -2,7 +2,8 @@
 
 Every paragraph earns points for its length and its commas and passes them to its
 ancestors, less to farther ones; text inside links counts against it. The container with
-the most points is the article. Siblings that score well or are headings are kept too.
+the most points is the article. If the page marks an article or main element around it,
+all blocks of that element are kept. Siblings that score well or are headings are kept too.
 """
 
 from __future__ import annotations
@@ -171,10 +172,15 @@ def main_text(html: str) -> str:
     best = max(range(n), key=score.__getitem__)
     if score[best] <= 0:
         return "\n".join(text for text, _, _ in tree.blocks)
+    whole, above = best, best
+    while above > 0:
+        if tree.tag[above] in ("article", "main"):
+            whole = above
+        above = tree.parent[above]
     kept = bytearray(n + 1)
-    kept[best : tree.end[best]] = b"\1" * (tree.end[best] - best)
+    kept[whole : tree.end[whole]] = b"\1" * (tree.end[whole] - whole)
     for i in range(1, n):
-        if tree.parent[i] == tree.parent[best] and i != best:
+        if tree.parent[i] == tree.parent[whole] and i != whole:
             good = score[i] >= 0.2 * score[best] or tree.tag[i] in HEADINGS
             good |= tree.tag[i] in PARAGRAPHS and chars[i] > 80 and density(i) < 0.25
             if good:

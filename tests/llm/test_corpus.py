@@ -252,3 +252,11 @@ def test_main_text():
     <section id="comments"><p>Great post, thanks, all of you, really!</p></section><footer>&copy; us</footer></body></html>"""
     assert main_text.main_text(page) == "Title & more\nFirst, part bold next.\nSecond part, with commas, and words."
     assert main_text.main_text("") == "" and main_text.main_text("bare <b>text") == "bare text"
+
+
+def test_main_text_keeps_short_parts_of_an_article():
+    long = [f"Paragraph {i}, which is long enough, with its commas, to earn points for its container." for i in range(20)]
+    body = "".join(f"<p>{t}</p>" for t in long)
+    page = f"""<body><div><p>Outside.</p></div><main><p>Short lead.</p><article><div>{body}</div><div><p>Last words.</p></div>
+    <ul><li><a href=/>A source</a></li></ul><div class="share"><p>Share this</p></div></article></main></body>"""
+    assert main_text.main_text(page).split("\n") == ["Short lead.", *long, "Last words.", "A source"]
