@@ -25,19 +25,79 @@ A_TO_Z = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 #: Names of sites to keep out and of ordinary sites, made up to train the classifier.
 BLOCKED_NAMES = """
-free-bets casino-bonus best-slots poker-room online-casino sports-bets lucky-jackpot roulette-win
-bets-today casino-free-spins spam-farm link-farm seo-farm buy-links cheap-pills pharmacy-discount
-pills-online replica-watches fast-loans payday-cash adult-cams xxx-videos porn-tube sex-chat
-hot-singles free-porn nude-cams malware-download cracked-software keygen-free warez-torrent
-ad-tracker pop-ads click-tracking phishing-login win-prize get-rich-quick crypto-doubler miracle-diet spam-bets
+casino-bonus online-casino casino-royal vegas-casino casino-spins live-casino casino-jackpot mobile-casino
+best-slots online-slots slots-bonus vegas-slots slots-jackpot slot-machines poker-room online-poker poker-bonus
+poker-chips texas-holdem-poker live-poker roulette-win online-roulette roulette-bonus blackjack-win live-blackjack
+lucky-jackpot mega-jackpot jackpot-win bingo-bonus online-bingo bingo-jackpot sports-betting online-betting
+betting-odds betting-tips football-betting horse-betting sports-bets bets-today bets-bonus gambling-bonus
+online-gambling gambling-odds lottery-win lottery-jackpot lotto-win sportsbook-odds bookmaker-bonus bookie-odds
+pills-online diet-pills buy-pills sleeping-pills pharmacy-discount online-pharmacy cheap-pharmacy pharmacy-pills
+buy-viagra cheap-viagra viagra-pills viagra-cialis buy-cialis cialis-discount buy-steroids steroids-online
+cheap-meds meds-discount meds-online buy-xanax xanax-pills tramadol-online buy-tramadol no-prescription-meds
+miracle-diet miracle-cure miracle-pills weight-loss-miracle slimming-pills keto-pills fat-burner-pills
+replica-watches replica-bags replica-shoes fake-watches fake-rolex replica-rolex cheap-replica counterfeit-bags
+fake-passport fake-diploma buy-diploma buy-essay essay-cheap cheap-essays fake-id buy-followers cheap-followers
+fake-followers buy-likes cheap-likes instant-followers buy-links cheap-links buy-backlinks cheap-backlinks
+backlinks-seo link-farm seo-farm seo-backlinks seo-spam spam-links spam-mailer bulk-mailer bulk-spam
+fast-loans payday-loans payday-cash instant-loans instant-cash cash-loans easy-cash bad-credit-loans no-credit-loans
+quick-cash fast-cash earn-cash make-money-fast get-rich-quick easy-money rich-quick-scheme money-doubler
+crypto-doubler bitcoin-doubler crypto-giveaway bitcoin-giveaway free-bitcoin free-crypto crypto-pump forex-profit
+forex-signals binary-options-profit guaranteed-profit double-your-bitcoin win-prize claim-prize free-prize
+free-giveaway win-iphone free-iphone free-gift-cards gift-cards-generator claim-reward free-vbucks free-robux
+adult-cams live-cams sex-cams nude-cams webcam-girls cam-girls adult-videos adult-chat adult-dating sex-chat
+sex-videos sex-dating free-sex xxx-videos xxx-cams xxx-movies free-xxx porn-tube free-porn porn-videos gay-porn
+porn-movies teen-porn hd-porn porn-pics nude-girls nude-pics nude-celebs hot-singles hot-girls sexy-singles
+sexy-girls sexy-pics erotic-videos erotic-chat erotic-massage escort-girls escort-agency local-escorts hookup-tonight
+milf-dating hentai-porn hentai-videos fetish-videos fetish-chat strip-cams
+malware-download free-keygen keygen-download keygen-crack crack-download cracked-software cracked-games serial-crack
+serial-keygen warez-download warez-torrent free-warez torrent-movies torrent-download pirate-torrent pirate-movies
+pirate-streams free-streams-hd nulled-scripts nulled-themes cracked-apps hack-tool hack-accounts game-hack cheat-hack
+password-stealer account-hacker botnet-rental exploit-kit ransomware-kit trojan-download virus-alert-fix
+phishing-login phishing-kit verify-account-login account-suspended-login secure-login-verify confirm-password-login
+wallet-verify bank-verify-account paypal-verify update-billing-verify tech-support-scam
+ad-tracker ads-tracker click-tracking click-tracker pop-ads pop-under-ads popup-ads banner-ads ad-server ads-server
+ad-network ads-network ad-clicks pay-per-click-ads traffic-exchange buy-traffic cheap-traffic click-bait-ads
 """
 ALLOWED_NAMES = """
-daily-news city-news science-journal open-library history-museum public-school university-press
-health-clinic weather-report travel-guide cooking-recipes garden-tips music-review book-club
-film-festival local-council national-park blog/travel-notes photo-gallery code-forum wiki/physics
-math-lectures art-history car-repair bike-shop farm-stories family-farm language-course
-research-lab open-data software-docs free-library movie-reviews football-results kids-games
-small-business job-market law-review www/index m/home example/about blog/archive shop/contact
+daily-news city-news world-news local-news evening-news news-today morning-post daily-herald weekly-journal
+city-journal science-journal medical-journal law-journal the-times sunday-times press-agency free-press radio-news
+science-news science-museum popular-science computer-science data-science science-school history-museum art-museum
+city-museum maritime-museum world-history local-history art-history military-history history-today history-society
+public-library city-library open-library free-library digital-library library-archive national-archive film-archive
+photo-archive public-school high-school primary-school music-school art-school language-school driving-school
+school-district university-press state-university open-university university-hospital university-library
+technical-college community-college medical-college business-college student-union student-housing research-lab
+research-institute cancer-research market-research physics-lab chemistry-lab math-lectures math-lessons
+physics-lectures online-courses language-course cooking-course free-courses online-lessons piano-lessons
+health-clinic dental-clinic animal-clinic children-hospital city-hospital public-health mental-health
+womens-health health-insurance family-doctor family-health local-pharmacy-hours nursing-home physical-therapy
+weather-report weather-forecast local-weather weather-radar mountain-weather travel-guide travel-blog travel-tips
+travel-agency city-guide hiking-guide hiking-trails mountain-hiking bike-trails beach-hotel city-hotel mountain-hotel
+hotel-booking train-tickets train-station bus-station airport-parking airport-guide car-rental bike-rental
+cooking-recipes easy-recipes family-recipes vegan-recipes baking-recipes cake-recipes kitchen-tips kitchen-garden
+home-kitchen italian-restaurant family-restaurant pizza-restaurant restaurant-guide coffee-house coffee-shop tea-house
+wine-guide wine-shop craft-beer bakery-shop garden-tips garden-center home-garden flower-garden flower-shop
+garden-tools home-repair car-repair bike-repair phone-repair watch-repair shoe-repair bike-shop book-shop toy-shop
+music-shop pet-shop gift-shop online-shop hardware-store furniture-store shoe-store grocery-store book-store
+music-review book-review movie-reviews film-reviews game-reviews product-reviews book-club chess-club tennis-club
+football-club sailing-club football-results football-league baseball-league hockey-league tennis-results
+sports-news sports-center swimming-center youth-sports running-shoes film-festival music-festival jazz-festival
+food-festival city-theater national-theater movie-theater concert-hall jazz-music folk-music classical-music
+photo-gallery art-gallery nature-photos family-photos wedding-photos photo-studio design-studio dance-studio
+yoga-studio local-council city-council town-hall city-hall national-park city-park water-park state-parks
+public-transport public-works tax-office post-office patent-office law-office law-review law-firm family-law
+consumer-rights human-rights legal-aid open-data open-source open-maps street-maps world-maps data-archive
+software-docs software-guide software-engineering developer-docs developer-forum code-forum code-examples
+web-design web-hosting web-developer cloud-storage computer-repair computer-club linux-guide python-docs
+small-business business-news business-school business-directory job-market job-search jobs-today career-guide
+career-center real-estate house-prices apartment-rental home-insurance car-insurance savings-bank national-bank
+community-bank credit-union stock-market farm-stories family-farm organic-farm dairy-farm wind-farm farm-market
+farmers-market animal-shelter dog-training cat-care wild-birds bird-watching nature-reserve ocean-research
+space-agency space-news kids-games board-games puzzle-games card-games free-games video-games craft-ideas
+sewing-patterns knitting-patterns parenting-tips baby-care youth-center community-center church-community
+charity-shop red-cross food-bank fire-department police-department electric-company water-company
+blog/travel-notes wiki/physics wiki/history www/index m/home example/about blog/archive shop/contact
+news/articles en/page docs/install help/contact forum/topics
 """
 
 

@@ -245,6 +245,18 @@ def test_addresses(spark):
     assert (got[0]["host"], got[0]["path"], got[4]["host"]) == ("news.example.org", "/a/b", "")
 
 
+def test_address_classifier_on_names_held_out():
+    examples, right = url_filter.default_examples(), Counter()
+    for fold in range(10):
+        rest = [e for i, e in enumerate(examples) if i % 10 != fold]
+        counts = Counter(w for name, _ in examples for w in re.findall("[a-z]+", name))
+        classifier = url_filter.AddressClassifier(url_filter.Segmenter(counts), rest)
+        for name, blocked in examples[fold::10]:
+            right[blocked] += (classifier.log_odds(name.replace("-", "")) > 0) == blocked
+    total = Counter(blocked for _, blocked in examples)
+    assert right[True] > 0.85 * total[True] and right[False] > 0.9 * total[False], (right, total)
+
+
 def test_main_text():
     page = """<html><head><title>T</title><style>p{}</style></head><body class="x"><header>Site</header><nav><a href=/>Home</a></nav>
     <div class="cookie-notice">We use cookies, really.</div><article><header><h1>Title &amp; more</h1></header><p>First,   part <b>bold</b><br>next.
