@@ -78,7 +78,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block the address of every page."""
     pages = _table(spark, folder, "pages")
-    counts = url_filter.title_word_counts(pages)
+    counts = url_filter.page_word_counts(pages)
     return url_filter.judge(pages.select("page_id", "url"), URL_RULES, counts).drop("url")
 
 

@@ -18,8 +18,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Size of the segmentation vocabulary: the most frequent words of all pages' titles.
-VOCABULARY = 50_000
 LONGEST_WORD = 24
 A_TO_Z = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -192,12 +190,24 @@ def default_examples() -> list[tuple[str, bool]]:
     return [(n, True) for n in BLOCKED_NAMES.split()] + [(n, False) for n in ALLOWED_NAMES.split()]
 
 
-def title_word_counts(pages: DataFrame, html: str = "html", vocabulary: int = VOCABULARY) -> dict[str, int]:
-    """How often the most frequent words stand in the titles of all pages."""
-    title = F.regexp_extract(F.col(html), r"(?is)<title[^>]*>([^<]*)", 1)
-    words = pages.select(F.explode(F.split(F.lower(title), r"[^\p{L}]+")).alias("word")).where("word != ''")
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(vocabulary)
-    return {r["word"]: r["count"] for r in top.collect()}
+def page_word_counts(pages: DataFrame, html: str = "html", url: str = "url") -> dict[str, int]:
+    """How often words stand in the text of all pages.
+
+    Only words that some address contains can matter for splitting names, so only these
+    are listed; the empty word stands for all others, which count in the total.
+    """
+    markup = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;"
+    letters = r"[^\p{L}]+"
+    text = F.lower(F.regexp_replace(F.col(html), markup, " "))
+    counts = pages.select(F.explode(F.split(text, letters)).alias("word")).where("word != ''").groupBy("word").count()
+    address = F.lower(F.concat(host_of(F.col(url)), path_of(F.col(url))))
+    names = pages.select(F.explode(F.split(address, letters)).alias("name")).where("name != ''").distinct()
+    starts = names.select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("start"))
+    sizes = F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), F.length("name") - F.col("start") + 1))
+    parts = starts.select(F.explode(F.transform(sizes, lambda n: F.substring("name", F.col("start"), n))).alias("part")).distinct()
+    found = counts.join(parts.withColumn("named", F.lit(True)), F.col("word") == F.col("part"), "left")
+    known = F.when(F.col("named"), F.col("word")).otherwise("")
+    return {r["known"]: r["n"] for r in found.groupBy(known.alias("known")).agg(F.sum("count").alias("n")).collect()}
 
 
 def judge(
@@ -218,10 +228,11 @@ def judge(
     """
     examples = list(examples or default_examples())
     counts = Counter(word_counts)
+    common = max(1, sum(word_counts.values()) // 10_000)
     for address, _ in examples:
-        # The examples' words are surely words; as frequent as a common one.
+        # The examples' words are surely words; at least as frequent as a common one.
         for word in re.findall(r"[^\W\d_]+", address.lower()):
-            counts[word] += max(1, sum(word_counts.values()) // 10_000)
+            counts[word] = max(counts[word], common)
     model = pages.sparkSession.sparkContext.broadcast(AddressSpec(dict(counts), examples))
 
     @F.pandas_udf("double")

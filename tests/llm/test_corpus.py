@@ -245,6 +245,15 @@ def test_addresses(spark):
     assert (got[0]["host"], got[0]["path"], got[4]["host"]) == ("news.example.org", "/a/b", "")
 
 
+def test_words_of_page_bodies_keep_names_whole(spark):
+    # Made-up pages: "spills" stands once, in a body only.
+    html = "<html><head><title>News</title><style>b {}</style></head><body><p>Oil <b>spills</b> " + "it's " * 9 + "the sea, " * 6000 + "</p></body></html>"
+    pages = spark.createDataFrame([(1, "http://spills.example/", html), (2, None, None)], "page_id int, url string, html string")
+    counts = url_filter.page_word_counts(pages)
+    assert counts["spills"] == 1 and sum(counts.values()) == 3 + 2 * 9 + 2 * 6000
+    assert url_filter.judge(pages, [], counts).where("page_id = 1").first()["verdict"] == "allow"
+
+
 def test_address_classifier_on_names_held_out():
     examples, right = url_filter.default_examples(), Counter()
     for fold in range(10):
