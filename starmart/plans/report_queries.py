@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from starmart.operators import measures, reports
 from starmart.operators.dimensions import DIM_PROPERTY_TYPE
 from starmart.plans.inputs import access_grants, staging
-from starmart.plans.star import line_item_view, star_frames
+from starmart.plans.star import build_star, line_item_view, star_frames
+from starmart.session import new_run_dir
+from starmart.sources.warehouse import Warehouse
 
 # Slicer selections of the headline cards.
 SLICE_USAGE = ("RESIDENTIAL",)
@@ -31,8 +33,10 @@ def _view(spark: SparkSession, folder: str, columns=None, extra=()) -> DataFrame
 
 
 def star_view(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact with every dimension label attached, orphans kept."""
-    return _view(spark, folder)
+    """The stored fact joined to its five dimensions, orphans kept."""
+    wh = Warehouse(spark, new_run_dir(spark, "view"))
+    build_star(staging(spark, folder), wh)
+    return measures.star_view(wh.fact(), wh.dimensions())
 
 
 def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:

@@ -125,6 +125,16 @@ def test_view_of_staging_equals_view_of_the_stored_star(spark, workdir):
     assert computed.filter("TRANSACTION_NUMBER = 'TX6'").first()["PROPERTY_SUBTYPE"] is None
 
 
+def test_star_view_reads_the_fact_and_all_dimensions(spark, sf_small):
+    from starmart.operators.dimensions import DIMENSIONS
+    from starmart.plans.report_queries import star_view
+    from starmart.sources.warehouse import FACT_TABLE
+
+    files = [f.lower() for f in star_view(spark, sf_small).inputFiles()]
+    for table in [FACT_TABLE, *(spec.table for spec in DIMENSIONS)]:
+        assert any(table.lower() in f for f in files), table
+
+
 def gate(wh):
     return {r["check"]: (r["observed"], r["passed"]) for r in star.validate_star(wh).collect()}
 
