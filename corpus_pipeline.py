@@ -24,10 +24,16 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
-    first = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["kept_id"]), "left_semi")
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    An id may be NULL or have several texts, so id and text together name a document.
+    """
+    # NULL ids come last.
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+    groups = near_duplicates.near_duplicates(docs.select(name.alias("name"), "text"), id_column="name")
+    first = groups.where("name = component_id").select(F.col("name.id").alias("kept_id"), F.col("name.text_hash").alias("kept_hash")).distinct()
+    same = docs["doc_id"].eqNullSafe(first["kept_id"]) & (F.xxhash64(docs["text"]) == first["kept_hash"])
+    kept = docs.join(first, same, "left_semi")
     # Repeated rows share an id and a text; one stays.
     return kept.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"]).select(docs.columns)
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starmart.llm import decontamination, language, main_text, near_duplicates, packing, pseudo_likelihood
 from starmart.llm import quality_rules, repeated_passages, url_filter, warc
 
@@ -65,6 +66,15 @@ def test_near_duplicates(documents, texts, nothing):
     assert near_duplicates.near_duplicates(nothing).collect() == []
 
 
+def test_one_of_each_group_stays_whatever_its_id(spark):
+    # Made-up near copies with NULL ids, and an id that has two texts.
+    a, b = (" ".join(f"{c}{i}" for i in range(100)) for c in "ab")
+    rows = [(None, a), (None, a + " x"), (3, a + " y"), (5, b), (7, b + " x"), (7, "another text"), (None, None), (7, "another text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(3, a + " y"), (5, b), (7, "another text"), (None, None)])
+
+
 @pytest.mark.parametrize("crowd", [2000, 2])
 def test_repeated_passages(documents, texts, nothing, monkeypatch, crowd):
     monkeypatch.setattr(repeated_passages, "CROWD", crowd)  # 2: most anchors take the way by hash
