@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from starmart.llm.batches import slices_by_bytes, value_bytes
 
-#: Bytes of a word that are segmented together; longer runs are taken in blocks.
-BLOCK = 32
-#: Longest piece in bytes; longer ones hold white space or rule lines.
-LONGEST_PIECE = 16
+#: Longest word in bytes, with its space, whose chances are summed as they are; those of
+#: longer ones could become too small for a number and are summed by their logarithms.
+SHORT = 32
 #: Documents per language to learn from, on average.
 TRAINING_DOCUMENTS = 400
 EM_ROUNDS = 3
@@ -43,11 +42,12 @@ class Pieces:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         texts = [model.id_to_piece(i) for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i))]
         spelled = {t.replace("▁", " ").encode() for t in texts}
-        spelled = sorted({s for s in spelled if len(s) <= LONGEST_PIECE} | {bytes([b]) for b in range(256)})
+        spelled = sorted(spelled | {bytes([b]) for b in range(256)})
         hashes = np.array([self._hash(s) for s in spelled], np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.count = hashes[order], len(spelled)
         self.sizes = np.array([len(s) for s in spelled])[order]
+        self.longest = int(self.sizes.max())
         # Hashes are sorted, so their highest bits tell where to look for one.
         places = np.searchsorted(self.hashes, np.arange((1 << 20) + 1, dtype=np.uint64) << np.uint64(44))
         places[-1] = self.count
@@ -74,7 +74,7 @@ class Pieces:
         width, found = letters.shape[1], []
         codes = letters.astype(np.uint64) + np.uint64(1)
         h = np.zeros_like(codes)
-        for size in range(1, min(LONGEST_PIECE, width) + 1):
+        for size in range(1, min(self.longest, width) + 1):
             h = h[:, : width - size + 1] * BASE + codes[:, size - 1 :]
             pieces = self.find(h * SPREAD)
             for start in range(width - size + 1):
@@ -89,29 +89,21 @@ def bare_words(words: pa.Array) -> pa.Array:
     return pc.utf8_lower(pc.utf8_trim(words, ".,;:!?\"'()"))
 
 
-def word_blocks(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Words with a space before them as rows of bytes, and the word of each row.
-
-    A word longer than a block takes several rows; zeros fill the last.
-    """
+def _by_length(words: pa.Array, most: int = 16_384) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Numbers of equally long words, and these words with a space before them as rows of bytes."""
     data, offsets = value_bytes(words)
     sizes = np.diff(offsets)
-    rows = -(-(sizes + 1) // BLOCK)
-    first = (np.cumsum(rows) - rows) * BLOCK
-    out = np.zeros(int(rows.sum()) * BLOCK, np.uint8)
-    out[first] = ord(" ")
-    out[np.repeat(first + 1 - offsets[:-1], sizes) + np.arange(len(data))] = data
-    return out.reshape(-1, BLOCK), np.repeat(np.arange(len(words)), rows)
-
-
-def _by_length(rows: np.ndarray, most: int = 16_384) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of equally long rows, and the rows without their padding."""
-    sizes = (rows != 0).cumsum(1)[:, -1] if len(rows) else np.zeros(0, int)
-    for size in np.unique(sizes[sizes > 0]):
-        same = np.flatnonzero(sizes == size)
-        for i in range(0, len(same), most):
-            part = same[i : i + most]
-            yield part, rows[part, :size]
+    order = np.argsort(sizes, kind="stable")
+    edges = np.flatnonzero(np.diff(sizes[order], prepend=-1, append=-1))
+    for a, b in zip(edges[:-1], edges[1:], strict=True):
+        size = int(sizes[order[a]])
+        # Long words are taken few at a time, so that memory follows their bytes.
+        step = max(1, most * SHORT // max(size, SHORT))
+        for i in range(a, b, step):
+            part = order[i : min(b, i + step)]
+            letters = np.full((len(part), size + 1), ord(" "), np.uint8)
+            letters[:, 1:] = data[offsets[part][:, None] + np.arange(size)]
+            yield part, letters
 
 
 class LanguageModel:
@@ -129,28 +121,53 @@ class LanguageModel:
             total[end, rows] += total[end - size, rows] * chances[ids]
         return total
 
+    @staticmethod
+    def _forward_logs(matches: list, n: int, width: int, logs: np.ndarray) -> np.ndarray:
+        """Like ``_forward``, with logarithms throughout."""
+        total = np.full((width + 1, n, logs.shape[1]), -np.inf)
+        total[0] = 0
+        for end, size, rows, ids in matches:
+            total[end, rows] = np.logaddexp(total[end, rows], total[end - size, rows] + logs[ids])
+        return total
+
     def log_chances(self, words: pa.Array) -> np.ndarray:
         """Log-probability of each word in each language."""
-        rows, of_word = word_blocks(words)
         out = np.zeros((len(words), len(self.languages)))
-        for part, letters in _by_length(rows):
-            found = self.pieces.matches(letters)
-            last = self._forward(found, len(part), letters.shape[1], self.chances)[-1]
-            np.add.at(out, of_word[part], np.log(last))
+        for part, letters in _by_length(words):
+            found, width = self.pieces.matches(letters), letters.shape[1]
+            if width <= SHORT:
+                out[part] = np.log(self._forward(found, len(part), width, self.chances)[-1])
+            else:
+                out[part] = self._forward_logs(found, len(part), width, np.log(self.chances))[-1]
         return out
 
+    @staticmethod
+    def _add_uses(used: np.ndarray, matches: list, width: int, logs: np.ndarray, own: np.ndarray, counts: np.ndarray) -> None:
+        """Add how often long words are expected to use each piece, by logarithms."""
+        before, after = np.full((2, len(own), width + 1), -np.inf)
+        before[:, 0] = 0
+        for end, size, r, ids in matches:
+            before[r, end] = np.logaddexp(before[r, end], before[r, end - size] + logs[ids, own[r]])
+        after[:, width] = np.log(counts) - before[:, width]
+        for end, size, r, ids in reversed(matches):
+            share = logs[ids, own[r]] + after[r, end]
+            np.add.at(used, (ids, own[r]), np.exp(before[r, end - size] + share))
+            after[r, end - size] = np.logaddexp(after[r, end - size], share)
+
     @classmethod
     def learn(cls, pieces: Pieces, languages: list[str], words: pa.Array, language: np.ndarray, counts: np.ndarray) -> LanguageModel:
         """Expectation maximisation over words with their language and count."""
         # Shorter pieces start out likelier, so that the first round prefers no length.
         start = 0.01 ** pieces.sizes.astype(float)
         chances = np.repeat((start / start.sum())[:, None], len(languages), 1)
-        rows, of_word = word_blocks(words)
-        parts = [(of_word[part], letters.shape[1], pieces.matches(letters)) for part, letters in _by_length(rows)]
+        parts = [(part, letters.shape[1], pieces.matches(letters)) for part, letters in _by_length(words)]
         for _ in range(EM_ROUNDS):
             used = np.zeros_like(chances)
             for word, width, found in parts:
                 own = language[word]
+                if width > SHORT:
+                    cls._add_uses(used, found, width, np.log(chances), own, counts[word])
+                    continue
                 pick = np.zeros((len(word), width + 1))
                 pick[:, 0] = 1
                 for end, size, r, ids in found:

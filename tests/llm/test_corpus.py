@@ -204,6 +204,20 @@ def test_languages_of_held_out_texts(spark):
     assert [got[i]["lang_pred"] for i in (900, 901, 902)] == ["und", "und", "aa"]
 
 
+def test_long_words_sum_all_segmentations():
+    pieces = language.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    words = ["state" * 9, "the", "государственного" * 3, "ing" * 300, ""]  # made up; two are longer than 32 bytes
+    own, counts = np.zeros(len(words), int), np.ones(len(words), int)
+    model = language.LanguageModel.learn(pieces, ["aa"], pa.array(words), own, counts)
+    chance = {int(h): c for h, c in zip(pieces.hashes, model.chances[:, 0], strict=True)}
+    for word, got in zip(words, model.log_chances(pa.array(words))[:, 0], strict=True):
+        data, total = (" " + word).encode(), [0.0]
+        for end in range(1, len(data) + 1):
+            ways = [total[i] + np.log(chance[h]) for i in range(max(0, end - 64), end) if (h := pieces._hash(data[i:end])) in chance]
+            total.append(np.logaddexp.reduce(ways))
+        assert got == pytest.approx(total[-1])
+
+
 def test_language_scores(documents, texts, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     scorer = pseudo_likelihood.learn_scorer(documents, path)
