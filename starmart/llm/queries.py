@@ -7,12 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, language, main_text, near_duplicates, packing, pseudo_likelihood, quality_rules
-from starmart.llm import repeated_passages, url_filter, warc
+from starmart.llm import bin_packing, decontamination, language, lexical_search, main_text, near_duplicates, packing
+from starmart.llm import pseudo_likelihood, quality_rules, repeated_passages, url_filter, warc
 from starmart.session import new_run_dir
 
 URL_RULES = ["allow org/", "block example.org/es/", "block example.org/en/1", "allow com/fr/", "block com/de/"]
 SEQUENCE_LENGTH = 1024
+WHOLE_SEQUENCE_LENGTH = 2048
+BEST_DOCUMENTS = 20
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -127,3 +129,14 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that share most with each benchmark item, best first."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), BEST_DOCUMENTS)
+
+
+def best_fit_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in as few sequences as possible, cut only if longer than one."""
+    pieces = bin_packing.pack_whole(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), WHOLE_SEQUENCE_LENGTH)
+    return pieces.drop("ids")
