@@ -272,6 +272,36 @@ UNION ALL SELECT 'FACT_TRANSACTIONS', (SELECT count(*) FROM fact)"""
 STAR_ROW_COUNTS_SQL = f"WITH {star_ctes()} {STAR_COUNTS_BODY}"
 
 
+# Stored columns that are neither keys and counters (bigint) nor text.
+COLUMN_TYPES = {
+    "TRANSACTION_DATE": "timestamp_ntz",
+    "export_date": "date",
+    **dict.fromkeys(
+        ["TRANSACTION_VALUE_AED", "PROCEDURE_AREA_SQM", "ACTUAL_AREA_SQM", "TOTAL_BUYERS", "TOTAL_SELLERS"], "decimal(38,0)"
+    ),
+}
+STAGING_COLUMNS = """transaction_number instance_date group_en procedure_en is_offplan_en is_free_hold_en usage_en area_en
+    prop_type_en prop_sb_type_en trans_value procedure_area actual_area rooms_en parking nearest_metro_en nearest_mall_en
+    nearest_landmark_en total_buyer total_seller master_project_en project_en export_date source_file""".split()
+
+
+def _dictionary() -> str:
+    tables = {("RAW", "TRANSACTIONS_STAGING", "deal_staging"): STAGING_COLUMNS}
+    tables |= {("DW", d.upper(), d): [k, *attrs] for d, (k, attrs) in DIMS.items()}
+    tables["DW", "FACT_TRANSACTIONS", "fact"] = FACT_COLUMN_LIST.replace(",", " ").split()
+    rows = [
+        f"SELECT '{space}' AS namespace, '{name}' AS table_name, '{c.upper()}' AS column_name, "
+        f"'{COLUMN_TYPES.get(c) or ('bigint' if c.endswith('_ID') else 'string')}' AS data_type, "
+        f"count(*) AS row_count, count(*) - count({c}) AS null_count FROM {source}"
+        for (space, name, source), columns in tables.items()
+        for c in columns
+    ]
+    return f"WITH {star_ctes()}\n" + "\nUNION ALL ".join(rows)
+
+
+DATA_DICTIONARY_SQL = _dictionary()
+
+
 def _refresh_inserts() -> str:
     """Members and fingerprints of the batch absent from the initial build, per table."""
     stored = items_cte(INITIAL_ROWS, "stored")

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import measures, reports
+from starmart.operators import measures, price_index, reports
 from starmart.operators.dimensions import DIM_PROPERTY_TYPE
 from starmart.plans.inputs import access_grants, staging
 from starmart.plans.star import build_star, line_item_view, star_frames
@@ -129,3 +129,9 @@ def kpi_measure_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def price_bands_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each area's eligible line items in fixed price-per-sqft bands."""
     return measures.price_bands(_view(spark, folder, ("AREA_NAME", *PRICED)), ["AREA_NAME"])
+
+
+def quarterly_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Price index per quarter, adjusted for the mix of areas, property types and room counts."""
+    columns = ("TRANSACTION_DATE", "AREA_NAME", "PROPERTY_TYPE", "PROPERTY_SUBTYPE", "ROOM_TYPE", *PRICED)
+    return price_index.quarterly_price_index(_view(spark, folder, columns))

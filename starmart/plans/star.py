@@ -121,7 +121,7 @@ def validate_or_raise(wh: Warehouse) -> str:
 def refresh_and_validate(batch: DataFrame, wh: Warehouse, measure_scale: int = 0) -> DataFrame:
     """Refresh, then validate the refreshed star; the gate runs only after a completed refresh.
 
-    The gate report is written to ``GATE_REPORTS`` (appended, one set of rows per run)
+    The gate report is written to ``GATE_REPORTS`` (one set of rows per run)
     before the verdict, and a failed gate raises ``GateFailure`` without undoing the
     refresh. Returns the report when the gate passes.
     """
@@ -132,22 +132,18 @@ def refresh_and_validate(batch: DataFrame, wh: Warehouse, measure_scale: int = 0
 
 
 def record_gate(wh: Warehouse, run_id: str | None = None) -> list:
-    """Run the gate on the stored star and append its report under ``run_id``.
+    """Run the gate on the stored star and keep its report under ``run_id``.
 
     Returns the ``(check, observed, passed)`` rows without judging them, so the
     caller decides whether a failure stops its job. A fresh id is drawn when none
-    is given; a stream passes its micro-batch id, so a replayed micro-batch writes
-    its report again under the same id.
+    is given; a run or micro-batch that is repeated replaces its own report.
     """
     rows = gate_checks(wh.dimensions(), wh.fact())
     report = wh.spark.createDataFrame(rows, GATE_REPORT_SCHEMA)
     if run_id is None:
         run_id = wh.spark.range(1).select(F.expr("uuid()")).first()[0]
-    wh.append(
-        "GATE_REPORTS",
-        report.withColumn("run_id", F.lit(run_id)).withColumn("checked_at", F.localtimestamp()),
-        namespace="dw",
-    )
+    report = report.withColumn("run_id", F.lit(run_id)).withColumn("checked_at", F.localtimestamp())
+    wh.replace_partitions("GATE_REPORTS", report, "run_id", namespace="dw")
     return rows
 
 

@@ -22,7 +22,6 @@ from starmart.operators.dimensions import (
 )
 from starmart.operators.profiling import distinct_members as count_members
 from starmart.operators.quality import (
-    GateFailure,
     check_business_sanity,
     check_dimension_keys,
     check_fingerprints,
@@ -32,8 +31,10 @@ from starmart.operators.quality import (
     fingerprint_conflicts,
 )
 from starmart.operators.reports import month_slice as slice_month
-from starmart.plans import star
-from starmart.plans.inputs import split_batch, staging
+from starmart.plans import catalog, star
+from starmart.plans.daily_run import run_daily
+from starmart.plans.inputs import export_lines, split_batch, staging
+from starmart.plans.runs import Run
 from starmart.schemas import FACT_COLUMNS, STAGING_SCHEMA
 from starmart.session import new_run_dir
 from starmart.sources.warehouse import FACT_TABLE, Warehouse
@@ -104,22 +105,26 @@ def refresh_star(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_and_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh, then gate the refreshed star; the written gate report of the run.
 
-    A failing gate ends the refresh job with ``GateFailure`` after writing the report;
-    this query returns that stored report either way.
+    A failing gate marks the run as failed in the ledger, with the names of the failed
+    checks, and leaves the refreshed tables in place.
     """
     initial, batch = split_batch(staging(spark, folder))
     wh = _warehouse(spark, "refresh-validate")
     star.build_star(initial, wh)
-    try:
-        star.refresh_and_validate(batch, wh)
-    except GateFailure:
-        pass
+    run = Run(wh, "refresh")
+    run.do("merge", lambda: star.refresh_counts(batch, wh) and None)
+    run.gate()
+    run.end()
     return star.read_gate_report(wh).select("check", "observed", "passed")
 
 
 def validate_star(spark: SparkSession, folder: str) -> DataFrame:
-    """Gate report of a star fully built from staging."""
-    return star.validate_star(_built(spark, folder, "validate"))
+    """Gate report of a star fully built from staging; the ledger names the checks that failed."""
+    wh = _built(spark, folder, "validate")
+    run = Run(wh, "validation")
+    run.gate()
+    run.end()
+    return star.read_gate_report(wh).select("check", "observed", "passed")
 
 
 def recover_interrupted_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,3 +230,17 @@ def dangling_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_members(spark: SparkSession, folder: str) -> DataFrame:
     """Expected size of each dimension: distinct cleaned members in staging."""
     return count_members(staging(spark, folder))
+
+
+def daily_export_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures per area after the daily run took all export files, beside those of the star built before."""
+    wh = _built(spark, folder, "daily")
+    return run_daily(export_lines(spark, folder), wh, "daily")
+
+
+def publish_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish staging and the star by name, and list the columns found under these names."""
+    wh = _built(spark, folder, "publish")
+    catalog.store_staging(wh, staging(spark, folder))
+    catalog.publish_tables(wh)
+    return catalog.data_dictionary(wh)

@@ -140,8 +140,3 @@ class Warehouse:
 
     def append_fact(self, df: DataFrame) -> int:
         return self.append(FACT_TABLE, self._fact_output(df), MONTH_COLUMN)
-
-    def views(self) -> None:
-        """Register every stored table as a temporary view under its table name."""
-        for table in TABLE_SCHEMAS:
-            self.read(table).createOrReplaceTempView(table)

@@ -46,6 +46,7 @@ CASES = [
     (sq.merge_dim_transaction_type, ref.MERGED_TRANSACTION_TYPES_SQL),
     (sq.merge_fact, ref.MERGED_FACT_ROWS_SQL),
     (sq.replay_daily_batches, ref.REPLAY_SQL),
+    (sq.publish_warehouse_tables, ref.DATA_DICTIONARY_SQL),
     (sq.check_dimension_keys_query, ref.DIMENSION_KEY_REPEATS_SQL),
     (sq.check_orphan_keys, ref.ORPHAN_KEYS_SQL),
     (sq.check_fingerprints_query, ref.FINGERPRINT_REPEATS_SQL),
