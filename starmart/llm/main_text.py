@@ -98,8 +98,10 @@ class BlockTree(HTMLParser):
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Sections other than CDATA mean nothing in HTML; browsers read them as comments."""
-        known = self.rawdata.startswith("<![CDATA[", i)
-        return super().parse_marked_section(i, report) if known else self.parse_bogus_comment(i)
+        if self.rawdata.startswith("<![CDATA[", i):
+            return super().parse_marked_section(i, report)
+        end = self.parse_bogus_comment(i)
+        return end if end > 0 else len(self.rawdata)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:

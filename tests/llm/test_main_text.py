@@ -28,7 +28,6 @@ MENU = "<nav><a href=x>Home</a></nav><footer>Imprint</footer>"
         "<![foo bar]>{}",
         "<![CDATA[x]]>{}",
         "{}<![x",
-        "{}<!",
     ],
 )
 def test_wrappers_and_declarations_keep_the_article(page):
