@@ -14,11 +14,11 @@ from pyspark.sql import types as T
 from starmart.operators.quality import union_all
 from starmart.plans.star import STAR_TABLES
 from starmart.schemas import MONTH_COLUMN, STAGING_SCHEMA
-from starmart.sources.warehouse import TABLE_SCHEMAS, Warehouse
+from starmart.sources.warehouse import Warehouse
 
 STAGING_TABLE = "TRANSACTIONS_STAGING"
-#: Tables by namespace, with their columns.
-PUBLISHED = {"RAW": {STAGING_TABLE: STAGING_SCHEMA}, "DW": {table: TABLE_SCHEMAS[table] for table in STAR_TABLES}}
+#: Tables by namespace, with their columns where the warehouse doesn't know them.
+PUBLISHED = {"RAW": {STAGING_TABLE: STAGING_SCHEMA}, "DW": dict.fromkeys(STAR_TABLES)}
 
 
 def _register(wh: Warehouse, name: str, schema: T.StructType, path: str) -> None:
@@ -46,7 +46,7 @@ def publish_tables(wh: Warehouse) -> None:
     for namespace, tables in PUBLISHED.items():
         wh.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
         for table, schema in tables.items():
-            _register(wh, f"{namespace}.{table}", schema, wh.path(table, namespace.lower()))
+            _register(wh, f"{namespace}.{table}", schema or wh.schema_of(table), wh.path(table, namespace.lower()))
 
 
 def store_staging(wh: Warehouse, stg: DataFrame) -> int:

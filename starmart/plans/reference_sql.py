@@ -636,3 +636,53 @@ SELECT load_date, count(*) AS rows_appended, count(DISTINCT transaction_number)
   count(*) FILTER (WHERE load_date > first_day) AS repeated_rows,
   min(instance_date) AS first_instance, max(instance_date) AS last_instance
 FROM per_day GROUP BY load_date"""
+
+# ---------------------------------------------------------------------------
+# History
+# ---------------------------------------------------------------------------
+
+TRACKED_METRO_SQL = f"""WITH all_rows AS (
+  SELECT {FINGERPRINT} AS h, {norm('nearest_metro_en')} AS metro, export_date < {BATCH_START} AS early FROM deal_staging),
+per_row AS (SELECT h, bool_or(early) AS stored_before, min(metro) AS metro FROM all_rows GROUP BY h)
+SELECT stored_before, CASE WHEN NOT stored_before THEN metro END AS NEAREST_METRO, count(*) AS line_items FROM per_row GROUP BY 1, 2"""
+
+RESTATED_MONTHS_SQL = f"""WITH {items_cte("deal_staging")}, dated AS (
+  SELECT {FINGERPRINT} AS h, min(export_date) AS known FROM deal_staging GROUP BY 1),
+known AS (
+  SELECT DISTINCT i.SOURCE_ROW_HASH, i.TRANSACTION_NUMBER, i.TRANSACTION_VALUE_AED,
+    CAST(date_trunc('month', i.TRANSACTION_DATE) AS DATE) AS tm, CAST(date_trunc('month', d.known) AS DATE) AS km
+  FROM items i JOIN dated d ON d.h = i.SOURCE_ROW_HASH WHERE i.TRANSACTION_DATE IS NOT NULL),
+pairs AS (SELECT tm, km, count(*) AS fresh FROM known GROUP BY 1, 2)
+SELECT p.tm AS transaction_month, p.km AS known_month, any_value(p.fresh) AS new_line_items,
+  count(*) FILTER (WHERE k.km <= p.km) AS line_items,
+  count(DISTINCT k.TRANSACTION_NUMBER) FILTER (WHERE k.km <= p.km) AS transactions,
+  CAST(sum(k.TRANSACTION_VALUE_AED) FILTER (WHERE k.km <= p.km) AS DECIMAL(38,0)) AS total_value,
+  count(*) FILTER (WHERE k.km <= p.km) / count(*) AS completeness
+FROM pairs p JOIN known k ON k.tm = p.tm GROUP BY p.tm, p.km"""
+
+PERIOD_COMPARISON_SQL = f"""WITH {star_ctes()}, {VIEW_CTE},
+dated AS (SELECT *, CAST(date_trunc('month', TRANSACTION_DATE) AS DATE) AS month FROM view WHERE TRANSACTION_DATE IS NOT NULL),
+months AS (SELECT AREA_NAME, month, {TOTAL} AS total_value FROM dated GROUP BY ALL),
+ranges AS (
+  SELECT m.AREA_NAME, m.month,
+    (SELECT {TOTAL} FROM dated d WHERE d.AREA_NAME IS NOT DISTINCT FROM m.AREA_NAME
+       AND d.month BETWEEN date_trunc('year', m.month) AND m.month) AS value_ytd,
+    (SELECT {TOTAL} FROM dated d WHERE d.AREA_NAME IS NOT DISTINCT FROM m.AREA_NAME
+       AND d.month = m.month - INTERVAL 1 YEAR) AS value_year_ago,
+    (SELECT {PRICE} FROM dated d WHERE d.AREA_NAME IS NOT DISTINCT FROM m.AREA_NAME
+       AND d.month BETWEEN m.month - INTERVAL 11 MONTH AND m.month) AS price_per_sqft_12m
+  FROM months m)
+SELECT m.AREA_NAME, m.month, total_value, value_ytd, value_year_ago,
+  (CAST(total_value AS DOUBLE) - CAST(value_year_ago AS DOUBLE)) / nullif(CAST(value_year_ago AS DOUBLE), 0) AS yoy_growth, price_per_sqft_12m
+FROM months m JOIN ranges r ON m.month = r.month AND m.AREA_NAME IS NOT DISTINCT FROM r.AREA_NAME"""
+
+MISSING_AREAS_SQL = f"""WITH items AS (SELECT {LINE_ITEMS_COLUMNS_SQL}, export_date, source_file FROM deal_staging),
+areas AS (
+  SELECT PROJECT_NAME, count(DISTINCT AREA_NAME) AS n, min(AREA_NAME) AS area FROM items
+  WHERE trim(coalesce(AREA_NAME, ''), ' ') <> '' AND PROJECT_NAME <> 'NOT SPECIFIED' GROUP BY 1),
+firsts AS (
+  SELECT * FROM items WHERE trim(coalesce(AREA_NAME, ''), ' ') = ''
+  QUALIFY row_number() OVER (PARTITION BY SOURCE_ROW_HASH ORDER BY export_date, source_file) = 1)
+SELECT f.TRANSACTION_NUMBER, f.TRANSACTION_DATE, f.PROJECT_NAME, f.AREA_NAME IS NULL AS fails_gate, f.export_date AS first_export,
+  f.source_file, coalesce(a.n, 0) AS candidate_areas, CASE WHEN a.n = 1 THEN a.area END AS proposed_area
+FROM firsts f LEFT JOIN areas a USING (PROJECT_NAME)"""

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import measures, price_index, reports
+from starmart.operators import history, measures, price_index, reports
 from starmart.operators.dimensions import DIM_PROPERTY_TYPE
 from starmart.plans.inputs import access_grants, staging
 from starmart.plans.star import build_star, line_item_view, star_frames
@@ -135,3 +135,18 @@ def quarterly_price_index(spark: SparkSession, folder: str) -> DataFrame:
     """Price index per quarter, adjusted for the mix of areas, property types and room counts."""
     columns = ("TRANSACTION_DATE", "AREA_NAME", "PROPERTY_TYPE", "PROPERTY_SUBTYPE", "ROOM_TYPE", *PRICED)
     return price_index.quarterly_price_index(_view(spark, folder, columns))
+
+
+def month_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How each transaction month's figures grew as later exports brought late records."""
+    return history.month_restatements(staging(spark, folder))
+
+
+def period_comparison_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Year to date, a year earlier, growth and twelve-month price per area and month."""
+    return history.period_comparison(_view(spark, folder, ("AREA_NAME", "TRANSACTION_DATE", *PRICED)))
+
+
+def missing_area_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Line items without an area, the file to correct and the area their project suggests."""
+    return history.missing_areas(staging(spark, folder))

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.operators.cleaning import project_line_items, with_month
+from starmart.functions import normalize_label
+from starmart.operators.cleaning import fingerprint, project_line_items, with_month
 from starmart.operators.dimensions import DIMENSIONS, build_dimension
 from starmart.operators.fact import fact_from_items
 from starmart.operators.merge import new_rows
@@ -42,7 +43,8 @@ def build_star(stg: DataFrame, wh: Warehouse, measure_scale: int = 0) -> DataFra
     for spec in DIMENSIONS:
         counts[spec.table] = wh.replace(spec.table, build_dimension(stg, spec))
     items = project_line_items(stg, measure_scale)
-    counts[FACT_TABLE] = wh.replace_fact(fact_from_items(items, wh.dimensions(), start_id=0, sizes=counts))
+    fact = fact_from_items(items, wh.dimensions(), start_id=0, sizes=counts)
+    counts[FACT_TABLE] = wh.replace_fact(with_tracked(fact, stg, wh))
     return wh.spark.createDataFrame([(t, counts[t]) for t in STAR_TABLES], COUNT_REPORT_SCHEMA)
 
 
@@ -81,7 +83,20 @@ def merge_fact(batch: DataFrame, wh: Warehouse, measure_scale: int = 0) -> int:
     """
     new = new_fact_items(batch, wh, measure_scale)
     fact_new = fact_from_items(new, wh.dimensions(), start_id=stored_max_fact_id(wh))
-    return wh.append_fact(fact_new)
+    return wh.append_fact(with_tracked(fact_new, batch, wh))
+
+
+def with_tracked(fact: DataFrame, stg: DataFrame, wh: Warehouse) -> DataFrame:
+    """Add the warehouse's tracked columns to new fact rows.
+
+    They are not part of the fingerprint, so staging rows with one fingerprint may differ
+    in them; the smallest label is taken, NULL if there is none.
+    """
+    if not wh.tracked:
+        return fact
+    labels = stg.select(fingerprint().alias("SOURCE_ROW_HASH"), *[normalize_label(source).alias(c) for c, source in wh.tracked.items()])
+    smallest = labels.groupBy("SOURCE_ROW_HASH").agg(*[F.min(c).alias(c) for c in wh.tracked])
+    return fact.join(smallest, "SOURCE_ROW_HASH", "left")
 
 
 def refresh_counts(batch: DataFrame, wh: Warehouse, measure_scale: int = 0) -> dict:
@@ -213,7 +228,7 @@ def replay_batches(stg: DataFrame, wh: Warehouse, batch_col: str = "export_date"
     first_seen = items.groupBy(*cleaned).agg(F.min(batch_col).alias("_first"))
     numbered = assign_fact_ids(first_seen, start=0, bucket_digits=2, dedup=False, leading=("_first",))
     keyed = lookup_all(numbered, wh.dimensions(), DIMENSIONS)
-    wh.replace_fact(with_month(keyed.select(*FACT_COLUMNS)))
+    wh.replace_fact(with_tracked(with_month(keyed.select(*FACT_COLUMNS)), stg, wh))
     fact_firsts = first_seen.groupBy("_first").agg(F.count(F.lit(1)).alias("fact_inserted"))
     out = stg.select(F.col(batch_col).alias("_first")).distinct()
     for part in firsts + [fact_firsts]:

@@ -244,3 +244,14 @@ def publish_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
     catalog.store_staging(wh, staging(spark, folder))
     catalog.publish_tables(wh)
     return catalog.data_dictionary(wh)
+
+
+def track_new_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Line items per nearest metro station, which the fact tracks from the 2025+ batch on."""
+    initial, batch = split_batch(staging(spark, folder))
+    before = _warehouse(spark, "track")
+    star.build_star(initial, before)
+    stored = star.stored_max_fact_id(before)
+    wh = Warehouse(spark, before.root, tracked={"NEAREST_METRO": "nearest_metro_en"})
+    star.refresh_counts(batch, wh)
+    return wh.fact().groupBy((F.col("FACT_ID") <= stored).alias("stored_before"), "NEAREST_METRO").agg(F.count(F.lit(1)).alias("line_items"))

@@ -10,7 +10,8 @@ month report and the merge's fingerprint probe read only the months they need.
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -47,10 +48,23 @@ TABLE_NAMESPACE["LOAD_LOG"] = "raw"
 
 @dataclass
 class Warehouse:
-    """Tables of one warehouse below ``root`` (any Hadoop-compatible path)."""
+    """Tables of one warehouse below ``root`` (any Hadoop-compatible path).
+
+    ``tracked`` names further label columns of the fact, each with the staging column it
+    comes from. Builds and refreshes fill them from then on; rows stored before are not
+    rewritten and hold NULL there.
+    """
 
     spark: SparkSession
     root: str
+    tracked: Mapping[str, str] = field(default_factory=dict)
+
+    def schema_of(self, table: str) -> T.StructType:
+        """The columns of a stored table. The fact's tracked ones come after its own."""
+        schema = TABLE_SCHEMAS[table]
+        if table != FACT_TABLE:
+            return schema
+        return T.StructType([*schema.fields[:-1], *(T.StructField(c, T.StringType()) for c in self.tracked), schema.fields[-1]])
 
     def path(self, table: str, namespace: str | None = None) -> str:
         ns = namespace or TABLE_NAMESPACE.get(table, "dw")
@@ -78,7 +92,7 @@ class Warehouse:
     # -- reads ------------------------------------------------------------------
     def read(self, table: str, schema: T.StructType | None = None, namespace: str | None = None) -> DataFrame:
         """The table's rows, or an empty DataFrame when the table was never written."""
-        schema = schema or TABLE_SCHEMAS[table]
+        schema = schema or self.schema_of(table)
         try:
             return self.spark.read.schema(schema).parquet(self.path(table, namespace))
         except AnalysisException as exc:
@@ -125,15 +139,14 @@ class Warehouse:
         )
         return int(obs.get["rows"])
 
-    @staticmethod
-    def _fact_output(df: DataFrame) -> DataFrame:
+    def _fact_output(self, df: DataFrame) -> DataFrame:
         """Fact rows grouped by month for writing.
 
         The rebalance lets adaptive execution size the write tasks: small months are
         packed together and a large month is split, so each month gets a few files
         of reasonable size instead of one file per month per upstream task.
         """
-        return df.select(*[f.name for f in FACT_STORED_SCHEMA.fields]).hint("rebalance", MONTH_COLUMN)
+        return df.select(*self.schema_of(FACT_TABLE).names).hint("rebalance", MONTH_COLUMN)
 
     def replace_fact(self, df: DataFrame) -> int:
         return self.replace(FACT_TABLE, self._fact_output(df), MONTH_COLUMN)

@@ -83,6 +83,10 @@ CASES = [
     (rq.monthly_area_trend, ref.MONTHLY_AREA_TREND_SQL),
     (rq.top_projects_by_value, ref.TOP_PROJECTS_SQL),
     (rq.multi_line_transactions, ref.MULTI_LINE_SQL),
+    (sq.track_new_column, ref.TRACKED_METRO_SQL),
+    (rq.month_restatements, ref.RESTATED_MONTHS_SQL),
+    (rq.period_comparison_kpis, ref.PERIOD_COMPARISON_SQL),
+    (rq.missing_area_repair, ref.MISSING_AREAS_SQL),
     (lq.latest_landing_rows, ref.LATEST_LANDING_SQL),
     (lq.landing_null_summary, ref.LANDING_NULL_SUMMARY_SQL),
     (lq.landing_repeat_loads, ref.LANDING_REPEATS_SQL),
