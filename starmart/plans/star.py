@@ -18,6 +18,7 @@ from starmart.operators.dimensions import DIMENSIONS, build_dimension
 from starmart.operators.fact import fact_from_items
 from starmart.operators.merge import new_rows
 from starmart.operators.quality import GATE_REPORT_SCHEMA, enforce_gate, gate_checks
+from starmart.plans import month_gate
 from starmart.schemas import MONTH_COLUMN
 from starmart.sources.warehouse import FACT_TABLE, Warehouse
 
@@ -44,6 +45,7 @@ def build_star(stg: DataFrame, wh: Warehouse, measure_scale: int = 0) -> DataFra
         counts[spec.table] = wh.replace(spec.table, build_dimension(stg, spec))
     items = project_line_items(stg, measure_scale)
     fact = fact_from_items(items, wh.dimensions(), start_id=0, sizes=counts)
+    month_gate.forget_months(wh)
     counts[FACT_TABLE] = wh.replace_fact(with_tracked(fact, stg, wh))
     return wh.spark.createDataFrame([(t, counts[t]) for t in STAR_TABLES], COUNT_REPORT_SCHEMA)
 
@@ -58,15 +60,18 @@ def merge_dimension(batch: DataFrame, wh: Warehouse, spec) -> int:
     return wh.append(spec.table, new)
 
 
-def new_fact_items(batch: DataFrame, wh: Warehouse, measure_scale: int = 0) -> DataFrame:
+def batch_months(batch: DataFrame) -> list[int]:
+    """Months of a batch's line items: a list bounded by the calendar, not by the data volume."""
+    return [r[0] for r in with_month(project_line_items(batch)).select(MONTH_COLUMN).distinct().collect()]
+
+
+def new_fact_items(batch: DataFrame, wh: Warehouse, months: list[int], measure_scale: int = 0) -> DataFrame:
     """Cleaned batch line items whose fingerprint the stored fact lacks (not yet deduplicated).
 
     The fingerprint includes the raw date text, so equal fingerprints always share a
-    month: the probe reads only the stored months the batch touches. The month list
-    is bounded by the calendar, not by the data volume.
+    month: the probe reads only the stored ``months``, those of the batch.
     """
     items = with_month(project_line_items(batch, measure_scale))
-    months = [r[0] for r in items.select(MONTH_COLUMN).distinct().collect()]
     stored = wh.fact().filter(F.col(MONTH_COLUMN).isin(months)).select(MONTH_COLUMN, "SOURCE_ROW_HASH")
     return new_rows(items, stored, [MONTH_COLUMN, "SOURCE_ROW_HASH"]).drop(MONTH_COLUMN)
 
@@ -81,8 +86,10 @@ def merge_fact(batch: DataFrame, wh: Warehouse, measure_scale: int = 0) -> int:
     Runs after the dimension merges: lookups read the refreshed dimensions, and new
     identities continue above the stored maximum.
     """
-    new = new_fact_items(batch, wh, measure_scale)
+    months = batch_months(batch)
+    new = new_fact_items(batch, wh, months, measure_scale)
     fact_new = fact_from_items(new, wh.dimensions(), start_id=stored_max_fact_id(wh))
+    month_gate.mark_changed(wh, months)
     return wh.append_fact(with_tracked(fact_new, batch, wh))
 
 
@@ -149,11 +156,12 @@ def refresh_and_validate(batch: DataFrame, wh: Warehouse, measure_scale: int = 0
 def record_gate(wh: Warehouse, run_id: str | None = None) -> list:
     """Run the gate on the stored star and keep its report under ``run_id``.
 
+    Only months that changed since the last recorded gate are read.
     Returns the ``(check, observed, passed)`` rows without judging them, so the
     caller decides whether a failure stops its job. A fresh id is drawn when none
     is given; a run or micro-batch that is repeated replaces its own report.
     """
-    rows = gate_checks(wh.dimensions(), wh.fact())
+    rows = month_gate.checks(wh)
     report = wh.spark.createDataFrame(rows, GATE_REPORT_SCHEMA)
     if run_id is None:
         run_id = wh.spark.range(1).select(F.expr("uuid()")).first()[0]
@@ -228,6 +236,7 @@ def replay_batches(stg: DataFrame, wh: Warehouse, batch_col: str = "export_date"
     first_seen = items.groupBy(*cleaned).agg(F.min(batch_col).alias("_first"))
     numbered = assign_fact_ids(first_seen, start=0, bucket_digits=2, dedup=False, leading=("_first",))
     keyed = lookup_all(numbered, wh.dimensions(), DIMENSIONS)
+    month_gate.forget_months(wh)
     wh.replace_fact(with_tracked(with_month(keyed.select(*FACT_COLUMNS)), stg, wh))
     fact_firsts = first_seen.groupBy("_first").agg(F.count(F.lit(1)).alias("fact_inserted"))
     out = stg.select(F.col(batch_col).alias("_first")).distinct()

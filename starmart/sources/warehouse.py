@@ -16,7 +16,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from starmart.operators.dimensions import DIMENSIONS, DimensionSpec
 from starmart.schemas import FACT_STORED_SCHEMA, LANDING_SCHEMA, MONTH_COLUMN
@@ -93,12 +92,14 @@ class Warehouse:
     def read(self, table: str, schema: T.StructType | None = None, namespace: str | None = None) -> DataFrame:
         """The table's rows, or an empty DataFrame when the table was never written."""
         schema = schema or self.schema_of(table)
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(table, namespace))
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
+        if not self.exists(table, namespace):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(table, namespace))
+
+    def exists(self, table: str, namespace: str | None = None) -> bool:
+        """Whether the table was ever written."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(table, namespace))
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
 
     def dimension(self, spec: DimensionSpec) -> DataFrame:
         return self.read(spec.table)
