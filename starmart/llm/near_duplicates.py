@@ -1,13 +1,17 @@
 """Group near-duplicate documents by an exact Jaccard join on word shingles.
 
 Two texts that share four fifths of their shingles must share one of the few that come
-first when all shingles are ordered by rarity: the prefix. Documents with equal shingle
-sets are one node, and nodes with equal prefixes and sizes are one group, so the join on
-prefix shingles compares groups. Group pairs that pass the length and position bounds are
-expanded into their members, whose whole sets are then compared.
+first when all shingles are ordered by rarity: the prefix. Shingles are counted over all
+distinct texts, so those that occur in one text alone come first and are known to match
+nothing; most texts have a prefix of such shingles only and need no comparison at all.
 
-A shingle that many groups share would make pairs quadratic in their number. Such lists
-are first compared with a few members each, which links most near copies; afterwards
+Documents with equal shingle sets are one node. Nodes with equal sizes and equal shared
+parts of their prefixes are one group, so the join on prefix shingles compares groups.
+Group pairs that pass the length and position bounds are expanded into their members,
+whose whole sets are then compared.
+
+A shingle that many groups share would make pairs quadratic in their number. Members of
+such long lists first meet a few of the others, which links most near copies; afterwards
 only pairs that are not connected yet are compared, so no link between groups is lost.
 """
 
@@ -18,7 +22,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import slices_by_bytes, stored
@@ -28,48 +33,93 @@ from starmart.llm.shingles import shingle_sets
 SHINGLE = 5
 #: Least Jaccard similarity in hundredths.
 PERCENT = 80
-#: Shingles are counted in so many classes by hash; only their order depends on it.
-COUNT_CLASSES = 1 << 16
 #: Members of a list that are compared directly; longer ones first meet a few members.
 CROWD = 32
-PIVOTS = 8
-#: Most rows of hashes that are broadcast; more of them are joined by a shuffle.
-BROADCAST_ROWS = 2_000_000
+PIVOTS = 4
+#: How often members of long lists meet a few others before all open pairs are compared.
+PIVOT_ROUNDS = 2
 BATCH_BYTES = 8 << 20
-CLASS_SHIFT = np.uint64(48)
+#: Text whose shingles are counted by one group of rows; their number follows the input.
+BUCKET_BYTES = 16 << 20
+LEAST_BUCKETS = 24
+HALF = np.uint64(32)
 
 
-def _shingle_counts(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNT_CLASSES, np.int64)
-        for batch in slices_by_bytes(batches, "text", BATCH_BYTES):
-            shingles, _ = shingle_sets(batch.column("text"), size)
-            counts += np.bincount((shingles >> CLASS_SHIFT).astype(np.int64), minlength=COUNT_CLASSES)
-        there = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(counts[there])], ["class", "n"])
+def _keys(texts: pa.ChunkedArray, size: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shingle sets of ``texts``, their offsets, and each shingle's bucket and place in it.
+
+    A key holds the bucket in its upper and 32 bits of the shingle in its lower half. As
+    buckets grow in number with the input, about one shingle in a thousand shares its key
+    at any size. That can only make a shingle seem less rare; texts are compared in full.
+    """
+    shingles, offsets = shingle_sets(pa.concat_arrays(texts.chunks), size)
+    bucket = ((shingles >> HALF) * np.uint64(buckets)) >> HALF
+    return shingles, offsets, (bucket << HALF) | (shingles & np.uint64(0xFFFFFFFF))
+
+
+def _count_in_batch(size: int, buckets: int):
+    """How many texts of a batch have each key, one row for each bucket."""
+
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        keys, n = np.unique(_keys(table["text"], size, buckets)[2], return_counts=True)
+        bucket = (keys >> HALF).astype(np.int64)
+        places = keys.astype(np.uint32)  # the lower half
+        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        spans = list(zip(starts, [*starts[1:], len(keys)], strict=True)) if len(starts) else []
+        return pa.table(
+            {
+                "batch": pa.array([key[0].as_py()] * len(spans), pa.int64()),
+                "bucket": pa.array(bucket[starts]),
+                "places": pa.array([places[a:b].tobytes() for a, b in spans], pa.binary()),
+                "texts": pa.array([n[a:b].astype(np.uint32).tobytes() for a, b in spans], pa.binary()),
+            }
+        )
 
     return run
 
 
-def _nodes(size: int, percent: int, ranks: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices_by_bytes(batches, "text", BATCH_BYTES):
-            shingles, offsets = shingle_sets(batch.column("text"), size)
-            n = np.diff(offsets)
-            rank = ranks[(shingles >> CLASS_SHIFT).astype(np.int64)]
-            nodes, prefixes = [], []
-            for a, b in zip(offsets[:-1], offsets[1:], strict=True):
-                own = shingles[a:b]
-                nodes.append(hashlib.md5(own).digest())
-                length = (b - a) - (percent * (b - a) + 99) // 100 + 1 if b > a else 0
-                # Rarest first; shingles ascend already, so ties keep one order everywhere.
-                prefixes.append(own[np.argsort(rank[a:b], kind="stable")[:length]])
-            starts = np.concatenate(([0], np.cumsum([len(p) for p in prefixes]))).astype(np.int32)
-            flat = np.concatenate(prefixes).view(np.int64) if prefixes else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("text_hash"), pa.array(n), pa.array(nodes, pa.binary()), pa.ListArray.from_arrays(pa.array(starts), pa.array(flat))],
-                ["id", "text_hash", "n", "node", "prefix"],
-            )
+def _levels(table: pa.Table) -> pa.Table:
+    """Answer each batch with the levels of its keys: bits in the number of texts of all batches."""
+    pieces = [np.frombuffer(p, np.uint32) for p in table["places"].to_pylist()]
+    texts = np.concatenate([np.frombuffer(p, np.uint32) for p in table["texts"].to_pylist()])
+    _, which = np.unique(np.concatenate(pieces), return_inverse=True)
+    levels = np.frexp(np.bincount(which, weights=texts))[1].astype(np.uint8)[which]
+    ends = np.cumsum([len(p) for p in pieces])
+    answers = [levels[b - len(p) : b].tobytes() for p, b in zip(pieces, ends, strict=True)]
+    return table.select(["batch", "bucket"]).append_column("levels", pa.array(answers, pa.binary()))
+
+
+def _nodes(size: int, percent: int, buckets: int):
+    """Describe each text of a batch by its set and the shared part of its prefix."""
+
+    def run(table: pa.Table, answers: pa.Table) -> pa.Table:
+        shingles, offsets, keys = _keys(table["text"], size, buckets)
+        levels = b"".join(answers.sort_by("bucket")["levels"].to_pylist())
+        level = np.frombuffer(levels, np.uint8)[np.unique(keys, return_inverse=True)[1]]
+        nodes, groups, alone, shared = [], [], [], []
+        for a, b in zip(offsets[:-1], offsets[1:], strict=True):
+            n = int(b - a)
+            length = n - (percent * n + 99) // 100 + 1 if n else 0
+            # Rarest first; shingles ascend already, so ties keep one order everywhere.
+            first = np.argsort(level[a:b], kind="stable")[:length]
+            alone.append(int(np.count_nonzero(level[a:b][first] == 1)))
+            shared.append(shingles[a:b][first[alone[-1] :]])
+            nodes.append(hashlib.md5(shingles[a:b]).digest())
+            groups.append(hashlib.md5(np.array([n, alone[-1], *shared[-1]], np.uint64)).digest())
+        open_ = pa.array([len(s) > 0 for s in shared], pa.bool_())
+        text = pa.concat_arrays(table["text"].chunks)
+        return pa.table(
+            {
+                "content": table["content"],
+                "n": pa.array(np.diff(offsets).astype(np.int64)),
+                "node": pa.array(nodes, pa.binary()),
+                "group": pa.array(groups, pa.binary()),
+                "alone": pa.array(alone, pa.int64()),
+                "shared": pa.array([s.view(np.int64) for s in shared], pa.list_(pa.int64())),
+                # Only texts that may have partners are needed again.
+                "text": pc.if_else(open_, text, pa.scalar(None, text.type)),
+            }
+        )
 
     return run
 
@@ -119,11 +169,9 @@ class Comparison:
         connected = self.connected
         left = connected.select(F.col("node").alias("a"), F.col("component").alias("ca"))
         right = connected.select(F.col("node").alias("b"), F.col("component").alias("cb"))
-        open_pairs = stored(pairs.distinct().join(left, "a").join(right, "b").where("ca != cb").select("a", "b"), "pairs")
-        needed = open_pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        texts = self.texts.join(_broadcast_if_small(needed), "node", "left_semi")
-        whole = open_pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
-            texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
+        open_pairs = pairs.distinct().join(left, "a").join(right, "b").where("ca != cb").select("a", "b")
+        whole = open_pairs.join(self.texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
+            self.texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
         )
         found = whole.select("a", "b", "text_a", "text_b").mapInArrow(_alike(self.size, self.percent), "a binary, b binary")
         found = stored(found, "similar")
@@ -131,7 +179,8 @@ class Comparison:
             return
         self.links = found if self.links is None else self.links.union(found)
         grown = connected_components(self.links)
-        self.connected = self.members.select("node").join(grown, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+        joined = self.members.select("node").join(grown, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+        self.connected = stored(joined, "connected")
 
     def by_group(self) -> DataFrame:
         """Each group's component, NULL if its members are in several."""
@@ -139,10 +188,6 @@ class Comparison:
         return whole.select("group", F.when(F.col("x") == F.col("y"), F.col("x")).alias("component"))
 
 
-def _broadcast_if_small(hashes: DataFrame) -> DataFrame:
-    return F.broadcast(hashes) if hashes.count() <= BROADCAST_ROWS else hashes
-
-
 def _crowded(lists: DataFrame, work: Comparison) -> tuple[DataFrame, DataFrame]:
     """Long lists of groups, and large groups, that are not connected throughout yet."""
     groups = work.by_group()
@@ -154,16 +199,24 @@ def _crowded(lists: DataFrame, work: Comparison) -> tuple[DataFrame, DataFrame]:
     return long_lists.join(unsettled.select("shingle"), "shingle"), large.join(groups.where("component is null"), "group").select("group")
 
 
-def _pivot_pairs(lists: DataFrame, large: DataFrame, work: Comparison, percent: int) -> DataFrame:
-    """All members of crowded lists, each with a few members picked by hash."""
-    part = F.pmod(F.xxhash64("group", F.lit(1)), F.lit(PIVOTS))
-    chosen = lists.groupBy("shingle", part.alias("part")).agg(F.min_by(F.struct("group", "n", "place"), F.xxhash64("group")).alias("pivot"))
-    pivots = chosen.select("shingle", "pivot.*")
-    pairs = lists.alias("g").join(pivots.alias("h"), "shingle").where("g.group != h.group").where(_fits(percent))
-    pairs = pairs.select(F.col("g.group").alias("group"), F.col("h.group").alias("pivot_group")).union(large.select("group", F.col("group").alias("b")))
-    part = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(PIVOTS))
-    few = work.members.groupBy(F.col("group").alias("pivot_group"), part.alias("part")).agg(F.min_by("node", F.xxhash64("node")).alias("b"))
-    return pairs.distinct().join(few, "pivot_group").join(work.members.withColumnRenamed("node", "a"), "group").where("a != b").select("a", "b")
+def _pivot_pairs(lists: DataFrame, large: DataFrame, work: Comparison, seed: int) -> DataFrame:
+    """Members of long lists and of large groups, each with a few others picked by hash.
+
+    A group that stands in several long lists meets others of its longest one only.
+    """
+
+    def draw(column: str) -> tuple:
+        return F.pmod(F.xxhash64(F.lit(seed), column), F.lit(PIVOTS)).alias("part"), F.xxhash64(column, F.lit(seed))
+
+    part, order = draw("group")
+    pivots = lists.groupBy("shingle", part).agg(F.min_by("group", order).alias("pivot"))
+    longest = lists.groupBy("group").agg(F.max(F.struct("listed", "shingle"))["shingle"].alias("shingle"))
+    pairs = longest.join(pivots, "shingle").where("group != pivot").select("group", "pivot").distinct()
+    part, order = draw("node")
+    one = work.members.groupBy(F.col("group").alias("pivot")).agg(F.min_by("node", order).alias("b"))
+    across = pairs.join(one, "pivot").select("group", "b")
+    few = work.members.join(large, "group").groupBy("group", part).agg(F.min_by("node", order).alias("b")).select("group", "b")
+    return across.union(few).join(work.members.withColumnRenamed("node", "a"), "group").where("a != b").select("a", "b")
 
 
 def _open_pairs(lists: DataFrame, work: Comparison, percent: int) -> DataFrame:
@@ -176,6 +229,7 @@ def _open_pairs(lists: DataFrame, work: Comparison, percent: int) -> DataFrame:
     main = rows.groupBy("shingle").agg(F.mode("component", True).alias("main"))
     outside = rows.join(main, "shingle").where("component is null or component != main").drop("main")
     pairs = outside.alias("g").join(rows.alias("h"), "shingle").where("g.group != h.group").where(_fits(percent))
+    pairs = pairs.where("g.component is null or h.component is null or g.component != h.component")
     pairs = pairs.select(F.least("g.group", "h.group").alias("g"), F.greatest("g.group", "h.group").alias("h")).distinct()
     left = work.members.select(F.col("group").alias("g"), F.col("node").alias("a"))
     right = work.members.select(F.col("group").alias("h"), F.col("node").alias("b"))
@@ -188,6 +242,22 @@ def _open_pairs(lists: DataFrame, work: Comparison, percent: int) -> DataFrame:
     return across.union(within).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
+def _described(source: DataFrame, n_bytes: int, size: int, percent: int) -> DataFrame:
+    """One row for each distinct text: its set's size and name, and its shared prefix.
+
+    Texts are dealt into batches by hash. Each batch tells every bucket which shingles it
+    has, and is told how common these are, so a frequent shingle costs one entry a batch.
+    """
+    batches = n_bytes // BATCH_BYTES + LEAST_BUCKETS
+    buckets = n_bytes // BUCKET_BYTES + LEAST_BUCKETS
+    texts = source.groupBy("content").agg(F.any_value("text").alias("text"))
+    texts = texts.withColumn("batch", F.pmod(F.xxhash64("content"), F.lit(batches)))
+    counted = texts.groupBy("batch").applyInArrow(_count_in_batch(size, buckets), "batch long, bucket long, places binary, texts binary")
+    levels = counted.groupBy("bucket").applyInArrow(_levels, "batch long, bucket long, levels binary")
+    schema = "content binary, n long, node binary, group binary, alone long, shared array<long>, text string"
+    return texts.groupBy("batch").cogroup(levels.groupBy("batch")).applyInArrow(_nodes(size, percent, buckets), schema)
+
+
 def near_duplicates(
     documents: DataFrame, id_column: str = "doc_id", text: str = "text", size: int = SHINGLE, percent: int = PERCENT
 ) -> DataFrame:
@@ -201,44 +271,34 @@ def near_duplicates(
     never names a component that has another. An empty table gives no rows.
     """
     source = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    source = source.withColumn("text_hash", F.xxhash64("text"))
-    id_type = source.schema["id"].dataType.simpleString()
-    counted = source.select("text").mapInArrow(_shingle_counts(size), "class long, n long").groupBy("class").agg(F.sum("n").alias("n"))
-    ranks = np.zeros(COUNT_CLASSES, np.int64)
-    for row in counted.collect():  # COUNT_CLASSES rows at most
-        ranks[row["class"]] = row["n"]
-    rows = source.mapInArrow(_nodes(size, percent, ranks), f"id {id_type}, text_hash long, n long, node binary, prefix array<long>")
-    rows = stored(rows.withColumn("group", F.xxhash64("n", "prefix")), "documents")
-
-    filled = rows.where("n > 0")
-    different = filled.groupBy("node", "id", "text_hash").agg(F.count("*").alias("copies"), F.any_value("group").alias("group"))
-    nodes = different.groupBy("node").agg(
-        F.min(F.struct("id", "text_hash", "copies")).alias("first"), F.min("id").alias("first_id"), F.any_value("group").alias("group")
-    )
-    nodes = stored(nodes, "nodes")
-    groups = stored(filled.groupBy("group").agg(F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix")), "groups")
-    listed = groups.select(F.posexplode("prefix").alias("place", "shingle"), "group", "n")
-    shared = stored(listed.groupBy("shingle").agg(F.count("*").alias("listed")).where("listed > 1"), "shared")
-    lists = stored(listed.join(_broadcast_if_small(shared), "shingle"), "lists")
+    source = source.withColumn("content", F.unhex(F.md5("text")))
+    seen = Observation()
+    rows = stored(source.observe(seen, F.sum(F.octet_length("text")).alias("bytes")).select("id", "content"), "documents")
+    described = stored(_described(source, seen.get["bytes"] or 0, size, percent), "texts")
+
+    candidates = described.where(F.size("shared") > 0)
+    groups = candidates.groupBy("group").agg(F.any_value("n").alias("n"), F.any_value("alone").alias("alone"), F.any_value("shared").alias("shared"))
+    listed = groups.select(F.posexplode("shared").alias("place", "shingle"), "group", "n", "alone")
+    listed = stored(listed.select("shingle", "group", "n", (F.col("place") + F.col("alone")).alias("place")), "listed")
+    several = listed.groupBy("shingle").agg(F.count("*").alias("listed")).where("listed > 1")
+    lists = stored(listed.join(several, "shingle"), "lists")
     # A group of several nodes is a list of its own: they share their whole prefix.
-    several = nodes.groupBy("group").agg(F.count("*").alias("members")).where("members > 1").select("group")
-    members = stored(nodes.select("node", "group").join(lists.select("group").union(several).distinct(), "group"), "members")
-
-    # Only nodes that share a prefix shingle are compared: one text of each is needed.
-    wanted = nodes.join(members.select("node"), "node", "left_semi").select("node", "first.*").withColumnRenamed("id", "first_id")
-    wanted = _broadcast_if_small(stored(wanted, "wanted"))
-    texts = source.join(wanted, "text_hash").where(F.col("id").eqNullSafe(F.col("first_id"))).select("node", "text", "copies")
-    # Rows that repeat an id with its text match more than once; all others need no shuffle.
-    texts = texts.where("copies = 1").union(texts.where("copies > 1").dropDuplicates(["node"])).drop("copies")
-
-    work = Comparison(members, stored(texts, "texts"), size, percent)
-    long_lists, large_groups = _crowded(lists, work)
-    work.verify(_pivot_pairs(long_lists, large_groups, work, percent))
+    nodes = candidates.select("node", "group").distinct()
+    large = nodes.groupBy("group").agg(F.count("*").alias("members")).where("members > 1").select("group")
+    members = stored(nodes.join(lists.select("group").union(large).distinct(), "group").select("node", "group"), "members")
+    texts = candidates.select("node", "text").join(members.select("node"), "node", "left_semi").groupBy("node").agg(F.any_value("text").alias("text"))
+
+    work = Comparison(members, stored(texts, "members-texts"), size, percent)
+    for seed in range(PIVOT_ROUNDS):
+        long_lists, large_groups = _crowded(lists, work)
+        work.verify(_pivot_pairs(long_lists, large_groups, work, seed))
     work.verify(_open_pairs(lists, work, percent))
 
-    classes = nodes.select("node", "first_id").join(work.connected, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = classes.join(smallest, "component").select("node", "component_id")
-    return rows.join(named, "node", "left").select(
-        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
+    classes = described.select("content", "n", "node").join(work.connected, "node", "left")
+    classes = classes.select("content", "n", F.coalesce("component", "node").alias("component"))
+    first = rows.groupBy("content").agg(F.min("id").alias("first_id"))
+    smallest = classes.where("n > 0").join(first, "content").groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = classes.join(smallest, "component", "left").select("content", "n", "component_id")
+    return rows.join(named, "content").select(
+        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")
     )
