@@ -57,6 +57,17 @@ def _keys(texts: pa.ChunkedArray, size: int, buckets: int) -> tuple[np.ndarray,
     return shingles, offsets, (bucket << HALF) | (shingles & np.uint64(0xFFFFFFFF))
 
 
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop texts that the task has passed on already, so copies don't pile up in one place."""
+    seen = set()
+    for batch in batches:
+        new = []
+        for content in batch["content"].to_pylist():
+            new.append(content not in seen)
+            seen.add(content)
+        yield batch.filter(pa.array(new, pa.bool_()))
+
+
 def _count_in_batch(size: int, buckets: int):
     """How many texts of a batch have each key, one row for each bucket."""
 
@@ -250,8 +261,10 @@ def _described(source: DataFrame, n_bytes: int, size: int, percent: int) -> Data
     """
     batches = n_bytes // BATCH_BYTES + LEAST_BUCKETS
     buckets = n_bytes // BUCKET_BYTES + LEAST_BUCKETS
-    texts = source.groupBy("content").agg(F.any_value("text").alias("text"))
-    texts = texts.withColumn("batch", F.pmod(F.xxhash64("content"), F.lit(batches)))
+    # One shuffle by batch serves the search for copies and both steps below.
+    texts = source.select("content", "text").mapInArrow(_first_copies, "content binary, text string")
+    texts = texts.withColumn("batch", F.pmod(F.xxhash64("content"), F.lit(batches))).repartition("batch")
+    texts = texts.groupBy("batch", "content").agg(F.any_value("text").alias("text"))
     counted = texts.groupBy("batch").applyInArrow(_count_in_batch(size, buckets), "batch long, bucket long, places binary, texts binary")
     levels = counted.groupBy("bucket").applyInArrow(_levels, "batch long, bucket long, levels binary")
     schema = "content binary, n long, node binary, group binary, alone long, shared array<long>, text string"
