@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import slices_by_bytes, stored
+from starmart.llm.batches import slices_by_bytes, stored, value_bytes
 from starmart.llm.packing import fast_encoder
 from starmart.llm.shingles import span_hashes, word_places
 
@@ -34,6 +34,8 @@ NEIGHBOURS = (-2, -1, 1, 2)
 ROUNDS = 3
 STEP = 0.1
 BATCH_BYTES = 2 << 20
+#: Pieces in a stored row. Spark reads thousands of rows at once, so short ones keep its memory small.
+ROW_PIECES = 512
 #: Pieces in a training step, and in a step of scoring.
 CHUNK = 8192
 #: Rows whose chances are worked out together; their logits fit a core's cache.
@@ -242,22 +244,35 @@ def _spell(tokenizer: str):
         for batch in slices_by_bytes(batches, "text", BATCH_BYTES):
             ids, offsets, _ = speller.spell(batch.column("text"))
             stream = with_edges(ids, offsets, speller.size).astype("<u4")
-            yield pa.RecordBatch.from_arrays([pa.array([stream.tobytes()], pa.binary())], ["stream"])
+            rows = [stream[i : i + ROW_PIECES + 2 * REACH].tobytes() for i in range(0, len(stream) - 2 * REACH, ROW_PIECES)]
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["stream"])
 
     return run
 
 
 def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Streams of stored rows, joined where a row goes on from the one before.
+
+    Every row holds the neighbours of its outer pieces, so rows that were parted lose nothing.
+    """
     for batch in batches:
-        for blob in batch.column("stream"):
-            yield np.frombuffer(blob.as_buffer(), "<u4")
+        if not batch.num_rows:
+            continue
+        data, offsets = value_bytes(batch.column("stream"))
+        data, offsets, shared = data.view("<u4"), offsets // 4, np.arange(2 * REACH)
+        heads = offsets[1:-1, None] + shared
+        goes_on = (data[heads] == data[heads - 2 * REACH]).all(axis=1)
+        once = np.ones(len(data), bool)
+        once[heads[goes_on]] = False
+        for part, kept in zip(*(np.split(a, offsets[1:-1][~goes_on]) for a in (data, once)), strict=True):
+            yield part[kept]
 
 
 def _count_pieces(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size + 1, np.int64)
         for stream in _streams(batches):
-            counts += np.bincount(stream, minlength=size + 1)
+            counts += np.bincount(stream[REACH:-REACH], minlength=size + 1)
         seen = np.flatnonzero(counts[:size])
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["piece", "n"])
 

@@ -259,6 +259,18 @@ def test_scorer_trains_on_every_piece_once(texts, monkeypatch):
     assert sorted(taken) == sorted(stream[2:-2].tolist())
 
 
+def test_long_texts_are_stored_in_short_rows_that_may_be_parted():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = " ".join(str(i) for i in range(20_000))
+    (rows,) = pseudo_likelihood._spell(path)(iter([pa.RecordBatch.from_pydict({"text": [text, "", "end"]})]))
+    assert max(len(r) for r in rows["stream"].to_pylist()) < 4096
+    (whole,) = pseudo_likelihood._streams(iter([rows]))
+    parted = pa.RecordBatch.from_arrays([rows["stream"].take(pa.array([*range(9, len(rows)), *range(9)]))], ["stream"])
+    parts = list(pseudo_likelihood._streams(iter([parted.slice(0, 5), parted.slice(5)])))
+    assert len(parts) == 3
+    assert np.array_equal(np.concatenate([parts[2][2:-2], parts[0][2:-2], parts[1][2:-2]]), whole[2:-2])
+
+
 def test_addresses(spark):
     rows = ["http://News.Example.org/a/b?q=1", "https://org/", "x://freepoker.net", "y://dailynews.net/x#y", None, "no scheme", "http://a.org.com/fr/1"]
     pages = spark.createDataFrame(list(enumerate(rows)), "page_id int, url string")
