@@ -3,7 +3,8 @@
 Every paragraph earns points for its length and its commas and passes them to its
 ancestors, less to farther ones; text inside links counts against it. The container with
 the most points is the article. If the page marks an article or main element around it,
-all blocks of that element are kept. Siblings are kept too unless they are mostly links.
+all blocks of that element are kept. Siblings are kept too unless they are mostly links or
+stand beside a main element, which holds all of a page's own content.
 
 Page furniture is left out before: some elements always, others if their class, id or role
 says so. A name alone doesn't condemn an element that holds the page's own heading or
@@ -241,7 +242,7 @@ def main_text(html: str) -> str:
     kept = bytearray(n + 1)
     kept[whole : tree.end[whole]] = b"\1" * (tree.end[whole] - whole)
     for i in range(1, n):
-        if tree.parent[i] == tree.parent[whole] and i != whole and density(i) < 0.5:
+        if tree.tag[whole] != "main" and tree.parent[i] == tree.parent[whole] and i != whole and density(i) < 0.5:
             kept[i : tree.end[i]] = b"\1" * (tree.end[i] - i)
     return "\n".join(text for text, element, _ in tree.blocks if kept[element])
 
