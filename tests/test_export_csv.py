@@ -257,3 +257,11 @@ def test_final_line_break_is_no_value(spark):
 
     row = spark.range(1).select(safe_number(F.lit("100\n")).alias("n"), safe_timestamp(F.lit("2024-01-02 03:04:05\n")).alias("t")).first()
     assert (row["n"], row["t"]) == (None, None)
+
+
+def test_a_line_is_parsed_once(spark):
+    lines = lines_df(spark, [EXPORT_HEADER, to_line(record())])
+    for parsed in (export_csv.records(export_csv.classify_lines(lines, line_no_col=None)), landing.accepted_landing(landing.judged_lines(lines, None))):
+        plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_csv(") == 1
+        assert parsed.count() == 1
