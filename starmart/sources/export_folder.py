@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.schemas import EXPORT_COLUMNS, EXPORT_TEXT_SCHEMA
+from starmart.session import setting
 from starmart.sources.export_csv import CSV_OPTIONS, file_name_of
 from starmart.sources.warehouse import Warehouse
 
@@ -72,7 +73,9 @@ def load_folder(spark: SparkSession, folder: str, wh: Warehouse, loaded_folder:
     files = records.inputFiles()
     if not files:
         return 0
-    stored = wh.replace_partitions(TABLE, records, FILE_ID, namespace="raw")
+    # A task reads file after file, so it can write without sorting them all by file first.
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "32"):
+        stored = wh.replace_partitions(TABLE, records, FILE_ID, namespace="raw")
     clear_files(spark, files, loaded_folder)
     return stored
 
