@@ -211,16 +211,19 @@ def _crowded(lists: DataFrame, work: Comparison) -> tuple[DataFrame, DataFrame]:
 
 
 def _pivot_pairs(lists: DataFrame, large: DataFrame, work: Comparison, seed: int) -> DataFrame:
-    """Members of long lists and of large groups, each with a few others picked by hash.
+    """Members of long lists and of large groups, each with a few others.
 
-    A group that stands in several long lists meets others of its longest one only.
+    In a long list these are the ones with the fewest shingles of their own: copies that
+    were each changed elsewhere may be too far from each other, but not from the text they
+    come from. Within a group, and among equals, a hash picks. A group that stands in
+    several long lists meets others of its longest one only.
     """
 
     def draw(column: str) -> tuple:
         return F.pmod(F.xxhash64(F.lit(seed), column), F.lit(PIVOTS)).alias("part"), F.xxhash64(column, F.lit(seed))
 
     part, order = draw("group")
-    pivots = lists.groupBy("shingle", part).agg(F.min_by("group", order).alias("pivot"))
+    pivots = lists.groupBy("shingle", part).agg(F.min_by("group", F.struct("alone", order)).alias("pivot"))
     longest = lists.groupBy("group").agg(F.max(F.struct("listed", "shingle"))["shingle"].alias("shingle"))
     pairs = longest.join(pivots, "shingle").where("group != pivot").select("group", "pivot").distinct()
     part, order = draw("node")
@@ -292,7 +295,7 @@ def near_duplicates(
     candidates = described.where(F.size("shared") > 0)
     groups = candidates.groupBy("group").agg(F.any_value("n").alias("n"), F.any_value("alone").alias("alone"), F.any_value("shared").alias("shared"))
     listed = groups.select(F.posexplode("shared").alias("place", "shingle"), "group", "n", "alone")
-    listed = stored(listed.select("shingle", "group", "n", (F.col("place") + F.col("alone")).alias("place")), "listed")
+    listed = stored(listed.select("shingle", "group", "n", "alone", (F.col("place") + F.col("alone")).alias("place")), "listed")
     several = listed.groupBy("shingle").agg(F.count("*").alias("listed")).where("listed > 1")
     lists = stored(listed.join(several, "shingle"), "lists")
     # A group of several nodes is a list of its own: they share their whole prefix.

@@ -66,6 +66,15 @@ def test_near_duplicates(documents, texts, nothing):
     assert near_duplicates.near_duplicates(nothing).collect() == []
 
 
+def test_near_copies_meet_the_text_they_come_from(spark):
+    # Made-up groups that share a shingle; only the last has no shingles of its own.
+    rows = [(7, f"g{i}", 100, 0 if i == 99 else 1 + i % 9, 20, 100) for i in range(100)]
+    lists = spark.createDataFrame(rows, "shingle long, group string, n long, alone long, place long, listed long")
+    members = lists.select("group", F.concat(F.lit("n"), "group").alias("node"))
+    pairs = near_duplicates._pivot_pairs(lists, members.select("group").limit(0), SimpleNamespace(members=members), seed=0)
+    assert {r["a"] for r in pairs.where("b = 'ng99'").collect()} == {f"ng{i}" for i in range(99)}
+
+
 def test_one_of_each_group_stays_whatever_its_id(spark):
     # Made-up near copies with NULL ids, and an id that has two texts.
     a, b = (" ".join(f"{c}{i}" for i in range(100)) for c in "ab")
