@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ NEIGHBOURS = (-2, -1, 1, 2)
 ROUNDS = 3
 STEP = 0.1
 BATCH_BYTES = 2 << 20
+#: A speller remembers no further words beyond these; frequent ones come early.
+KNOWN_WORDS = 1 << 18
 #: Pieces in a stored row. Spark reads thousands of rows at once, so short ones keep its memory small.
 ROW_PIECES = 512
 #: Pieces in a training step, and in a step of scoring.
@@ -45,34 +48,45 @@ SLICES = 256
 
 
 class Speller:
-    """Spells the words of texts in a vocabulary's pieces."""
+    """Spells the words of texts in a vocabulary's pieces; remembers words that it has spelled."""
 
     def __init__(self, tokenizer: str):
         self.encode = fast_encoder(tokenizer).fast.encode_ordinary
         self.size = fast_encoder(tokenizer).exact.get_vocab_size()
         (self.line_break,) = self.encode("\n")
+        self.known = pa.array([], pa.uint64())  # hashes of the words
+        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int32)
 
-    def spell(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Piece ids of all texts, each text's offsets among them, and its number of words.
-
-        Every distinct word is spelled once, with a space before it.
-        """
-        data, begins, ends, offsets = word_places(texts)
-        _, first, which = np.unique(span_hashes(data, begins, ends), return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        words = [raw[a:b].decode() for a, b in zip(begins[first].tolist(), ends[first].tolist(), strict=True)]
-        ids = np.array(self.encode("".join(f" {w}\n" for w in words)), np.int32)
+    def _spell_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of pieces of each word with a space before it, and the pieces of all."""
+        ids = np.array(self.encode(b"".join(b" %b\n" % w for w in words).decode()), np.int32)
         breaks = np.flatnonzero(ids == self.line_break)
         if len(breaks) == len(words):
-            sizes = np.diff(breaks, prepend=-1) - 1
-            ids = ids[ids != self.line_break]
-        else:  # a word ends in white space beyond ASCII, which joins the line break
-            spelled = [self.encode(f" {w}") for w in words]
-            sizes = np.array([len(s) for s in spelled], np.int64)
-            ids = np.array([i for s in spelled for i in s], np.int32)
-        starts, n = np.cumsum(sizes) - sizes, sizes[which]
+            return np.diff(breaks, prepend=-1) - 1, ids[ids != self.line_break]
+        # A word ends in white space beyond ASCII, which joins the line break.
+        spelled = [self.encode(f" {w.decode()}") for w in words]
+        return np.array([len(s) for s in spelled], np.int64), np.array([i for s in spelled for i in s], np.int32)
+
+    def spell(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Piece ids of all texts, each text's offsets among them, and its number of words."""
+        data, begins, ends, offsets = word_places(texts)
+        words = pa.array(span_hashes(data, begins, ends)).dictionary_encode()
+        which = words.indices.to_numpy()
+        place = np.zeros(len(words.dictionary), np.int64)
+        place[which] = np.arange(len(which))
+        slots = pc.index_in(words.dictionary, value_set=self.known).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(slots < 0)
+        slots[new] = len(self.known) + np.arange(len(new))
+        raw, at = data.tobytes(), place[new]
+        found = self._spell_words([raw[a:b] for a, b in zip(begins[at].tolist(), ends[at].tolist(), strict=True)])
+        sizes, ids = (np.concatenate(both) for both in zip((self.sizes, self.ids), found, strict=True))
+        if len(self.known) < KNOWN_WORDS:
+            self.known = pa.concat_arrays([self.known, words.dictionary.take(pa.array(new))])
+            self.sizes, self.ids = sizes, ids
+        slots = slots[which]
+        starts, n = np.cumsum(sizes) - sizes, sizes[slots]
         edges = np.concatenate(([0], np.cumsum(n)))
-        places = np.repeat(starts[which] - edges[:-1], n) + np.arange(edges[-1])
+        places = np.repeat(starts[slots] - edges[:-1], n) + np.arange(edges[-1])
         return ids[places], edges[offsets], np.diff(offsets)
 
 

@@ -268,6 +268,17 @@ def test_scorer_trains_on_every_piece_once(texts, monkeypatch):
     assert sorted(taken) == sorted(stream[2:-2].tolist())
 
 
+def test_known_words_are_not_spelled_again(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    speller, spelled = pseudo_likelihood.Speller(path), []
+    encode = speller.encode
+    monkeypatch.setattr(speller, "encode", lambda text: spelled.append(text) or encode(text))
+    first = speller.spell(pa.array(["some words and some more", ""]))
+    again = speller.spell(pa.array(["some words and some more", "", "new words"]))
+    assert spelled[1:] == [" new\n"]
+    assert again[0].tolist() == first[0].tolist() + encode(" new words") and again[2].tolist() == [5, 0, 2]
+
+
 def test_long_texts_are_stored_in_short_rows_that_may_be_parted():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     text = " ".join(str(i) for i in range(20_000))
