@@ -122,7 +122,8 @@ DEDUP_COLUMNS = (
 
 def dedup_line_items(spark: SparkSession, folder: str) -> DataFrame:
     """One cleaned line item per content fingerprint."""
-    return dedup_by_fingerprint(project_line_items(staging(spark, folder))).select(*DEDUP_COLUMNS)
+    # Copies agree on every cleaned column, so only the wanted ones are compared and held.
+    return dedup_by_fingerprint(project_line_items(staging(spark, folder)).select(*DEDUP_COLUMNS))
 
 
 def lookup_area_keys(spark: SparkSession, folder: str) -> DataFrame:

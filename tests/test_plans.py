@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from starmart.operators.cleaning import project_line_items
 from starmart.operators.dimensions import DIM_AREA, build_dimension
-from starmart.plans import star
+from starmart.plans import cleaning_queries, star
 from starmart.plans.inputs import staging
 
 
@@ -41,3 +41,8 @@ def test_area_report_scans_staging_once_and_moves_few_columns(spark, sf_small, c
     assert plan.count("ReadSchema") == 1 and "Join" not in plan
     first = plan[plan.index("HashAggregate") :]
     assert "PROPERTY_TYPE" not in first and "PROJECT_NAME" not in first
+
+
+def test_dedup_holds_only_the_wanted_columns(spark, sf_small, capsys):
+    plan = plan_of(cleaning_queries.dedup_line_items(spark, sf_small), capsys)
+    assert "AREA_NAME" in plan and "PROPERTY_SUBTYPE" not in plan and "TOTAL_BUYERS" not in plan
