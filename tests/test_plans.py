@@ -6,6 +6,8 @@ from starmart.operators.cleaning import project_line_items
 from starmart.operators.dimensions import DIM_AREA, build_dimension
 from starmart.plans import cleaning_queries, star
 from starmart.plans.inputs import staging
+from starmart.sources.warehouse import Warehouse
+from tests.conftest import staging_df, staging_row
 
 
 def plan_of(df, capsys):
@@ -46,3 +48,8 @@ def test_area_report_scans_staging_once_and_moves_few_columns(spark, sf_small, c
 def test_dedup_holds_only_the_wanted_columns(spark, sf_small, capsys):
     plan = plan_of(cleaning_queries.dedup_line_items(spark, sf_small), capsys)
     assert "AREA_NAME" in plan and "PROPERTY_SUBTYPE" not in plan and "TOTAL_BUYERS" not in plan
+
+
+def test_replay_counts_inserts_without_moving_line_items_again(spark, workdir, capsys):
+    report = star.replay_batches(staging_df(spark, [staging_row()]), Warehouse(spark, workdir))
+    assert "TOTAL_BUYERS" not in plan_of(report, capsys)
