@@ -31,6 +31,8 @@ ANCHOR = 32
 #: Different contexts of one anchor that are compared in one task.
 CROWD = 2000
 BATCH_BYTES = 4 << 20
+#: Text whose anchors are found at once; that takes some fifty bytes of memory for each of its bytes.
+ANCHOR_BYTES = 1 << 20
 #: Context bytes whose suffixes are sorted at once.
 SORT_BYTES = 1 << 20
 ANCHOR_FIELDS = "first int, last int, anchor long, context long"
@@ -84,7 +86,7 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str
 
 def _anchors(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices_by_bytes(batches, "text", BATCH_BYTES):
+        for batch in slices_by_bytes(batches, "text", ANCHOR_BYTES):
             found = find_anchors(*value_bytes(batch.column("text")), length)
             row = pa.array(found.pop("text"))
             columns = [batch.column("id").take(row), batch.column("text_hash").take(row)]

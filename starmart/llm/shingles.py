@@ -8,6 +8,8 @@ import pyarrow as pa
 from starmart.llm.batches import value_bytes
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Bytes of text that are hashed at once.
+PART_BYTES = 1 << 19
 #: Powers of the base and of its inverse for places in a batch; grown when needed.
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -57,15 +59,23 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def span_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of the bytes in each span of ``data``."""
-    if not len(data):
-        return np.zeros(0, np.uint64)
-    # Polynomial hashes by prefix sums, moved back to the word's start.
-    up, down = _power_tables(len(data))
-    sums = np.empty(len(data) + 1, np.uint64)
-    sums[0] = 0
-    np.cumsum((mix_byte[data]) * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[begins]) * down[begins])
+    """Hash of the bytes in each span of ``data``; spans ascend and do not overlap.
+
+    Sums and powers take eight bytes or more for each byte of text, so they are held for a
+    part of ``data`` at a time. A hash does not depend on where its span lies.
+    """
+    hashes = np.empty(len(begins), np.uint64)
+    edges = np.flatnonzero(np.diff(begins // PART_BYTES)) + 1
+    for a, b in zip([0, *edges], [*edges, len(begins)], strict=True) if len(begins) else ():
+        first, last = begins[a:b] - begins[a], ends[a:b] - begins[a]
+        part = data[begins[a] : ends[b - 1]]
+        # Polynomial hashes by prefix sums, moved back to the word's start.
+        up, down = _power_tables(len(part))
+        sums = np.empty(len(part) + 1, np.uint64)
+        sums[0] = 0
+        np.cumsum(mix_byte[part] * up[: len(part)], out=sums[1:])
+        hashes[a:b] = mix((sums[last] - sums[first]) * down[first])
+    return hashes
 
 
 #: A 64-bit value for each byte.

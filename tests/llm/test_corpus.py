@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from types import SimpleNamespace
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starmart.llm import decontamination, language, main_text, near_duplicates, packing, pseudo_likelihood
-from starmart.llm import quality_rules, repeated_passages, url_filter, warc
+from starmart.llm import quality_rules, repeated_passages, shingles, url_filter, warc
 
 SCHEMA = "doc_id long, text string, n_words string, id string"
 
@@ -291,6 +292,22 @@ def test_long_texts_are_stored_in_short_rows_that_may_be_parted():
     assert np.array_equal(np.concatenate([parts[2][2:-2], parts[0][2:-2], parts[1][2:-2]]), whole[2:-2])
 
 
+def test_hashing_long_batches_takes_little_memory():
+    text = pa.array(["many words " * 700 for _ in range(1000)])
+    data, begins, ends, _ = shingles.word_places(text)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1000)), pa.array(range(1000)), text], ["id", "text_hash", "text"])
+    tracemalloc.start()
+    hashes = shingles.span_hashes(data, begins, ends)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.reset_peak()
+    found = sum(b.num_rows for b in repeated_passages._anchors(200)(iter([batch])))
+    anchors_peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(np.unique(hashes[::2])) == len(np.unique(hashes[1::2])) == 1 and hashes[0] != hashes[1]
+    assert found >= 1000
+    assert peak < 8 * len(data) and anchors_peak < 16 * len(data)
+
+
 def test_addresses(spark):
     rows = ["http://News.Example.org/a/b?q=1", "https://org/", "x://freepoker.net", "y://dailynews.net/x#y", None, "no scheme", "http://a.org.com/fr/1"]
     pages = spark.createDataFrame(list(enumerate(rows)), "page_id int, url string")
